@@ -18,9 +18,8 @@ from kauri.functions.blanks import blank_subtract, safe_divide
 from kauri.functions.dates import (REPORT_CALENDAR_END, REPORT_CALENDAR_START,
                                    fiscal_year_label, week_ending, week_number)
 from kauri.functions.formatting import format_count, format_currency, format_percent, format_short_date
-from kauri.plans.star import (TYPED_LINES_SQL, Star, finish_kpis, kpi_aggregates, line_cost, typed_lines,
-                              with_city, with_customer_name, with_product_name)
-from kauri.sources.tables import read_table
+from kauri.plans.star import (TYPED_LINES_SQL, Star, finish_kpis, kpi_aggregates, line_cost, money_query,
+                              money_sum, typed_lines, with_city, with_customer_name, with_product_name)
 
 NORTH_LATITUDE_LIMIT = -41.24
 
@@ -40,6 +39,7 @@ def _year() -> Column:
     return F.year("order_date").alias("year")
 
 
+@money_query
 def sales_kpis_by_year_city(spark: SparkSession, root: str) -> DataFrame:
     """Sales, costs, profit, transactions, items and margin per year and city."""
     star = Star.load(spark, root)
@@ -50,24 +50,26 @@ def sales_kpis_by_year_city(spark: SparkSession, root: str) -> DataFrame:
         "total_transactions", "total_items", "profit_margin")
 
 
+@money_query
 def default_summary_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """The model's default column totals of the sales table per channel."""
     lines = typed_lines(spark, root)
     return lines.groupBy("channel").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("order_quantity").alias("order_quantity"),
-        F.sum("unit_price").alias("unit_price"),
-        F.sum("total_unit_cost").alias("total_unit_cost"),
-        F.sum("total_revenue").alias("total_revenue"),
+        money_sum("unit_price").alias("unit_price"),
+        money_sum("total_unit_cost").alias("total_unit_cost"),
+        money_sum("total_revenue").alias("total_revenue"),
     )
 
 
+@money_query
 def last_sale_by_customer(spark: SparkSession, root: str) -> DataFrame:
     """Per customer name, the last day with sales and the sales of that whole day."""
     star = Star.load(spark, root)
     lines = with_customer_name(star.lines.where(F.col("order_date").isNotNull()), star.customers)
     daily = (lines.groupBy("customer_names", "order_date")
-             .agg(F.sum("total_revenue").alias("day_sales"))
+             .agg(money_sum("total_revenue").alias("day_sales"))
              .where(F.col("day_sales").isNotNull()))
     return daily.groupBy("customer_names").agg(
         F.max("order_date").alias("last_sales_date"),
@@ -75,6 +77,7 @@ def last_sale_by_customer(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@money_query
 def member_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers, products and cities overall and among those with sales, per year."""
     star = Star.load(spark, root)
@@ -107,22 +110,24 @@ def member_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
                       "customers_with_sales", "products_with_sales", "countries_with_sales")
 
 
+@money_query
 def avg_sales_per_customer_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Mean over customer names of each name's sales within a city."""
     star = Star.load(spark, root)
     lines = with_customer_name(with_city(star.lines, star.regions), star.customers)
-    per_name = lines.groupBy("city", "customer_names").agg(F.sum("total_revenue").alias("s"))
+    per_name = lines.groupBy("city", "customer_names").agg(money_sum("total_revenue").alias("s"))
     return per_name.groupBy("city").agg(
         F.sum("s").alias("total_sales"),
         F.avg("s").alias("avg_sales_per_customer"),
     )
 
 
+@money_query
 def customer_lifetime_by_year(spark: SparkSession, root: str) -> DataFrame:
     """The year's sales per customer name beside that name's lifetime figures."""
     star = Star.load(spark, root)
     lines = with_customer_name(star.lines, star.customers)
-    per_year = lines.groupBy(_year(), "customer_names").agg(F.sum("total_revenue").alias("total_sales"))
+    per_year = lines.groupBy(_year(), "customer_names").agg(money_sum("total_revenue").alias("total_sales"))
     lifetime = finish_kpis(lines.groupBy("customer_names").agg(*kpi_aggregates()))
     lifetime = lifetime.select(
         F.col("customer_names").alias("_name"),
@@ -142,22 +147,25 @@ def _share_of_year(cells: DataFrame, value: str, out: str) -> DataFrame:
     return cells.withColumn(out, safe_divide(F.col(value), year_total, 0.0))
 
 
+@money_query
 def sales_share_products(spark: SparkSession, root: str) -> DataFrame:
     """Each product name's share of the year's sales across all products."""
     star = Star.load(spark, root)
     lines = with_product_name(star.lines, star.products)
-    cells = lines.groupBy(_year(), "product_name").agg(F.sum("total_revenue").alias("total_sales"))
+    cells = lines.groupBy(_year(), "product_name").agg(money_sum("total_revenue").alias("total_sales"))
     return _share_of_year(cells, "total_sales", "pct_sales_products")
 
 
+@money_query
 def sales_share_regions(spark: SparkSession, root: str) -> DataFrame:
     """Each city's share of the year's sales across all regions."""
     star = Star.load(spark, root)
     lines = with_city(star.lines, star.regions)
-    cells = lines.groupBy(_year(), "city").agg(F.sum("total_revenue").alias("total_sales"))
+    cells = lines.groupBy(_year(), "city").agg(money_sum("total_revenue").alias("total_sales"))
     return _share_of_year(cells, "total_sales", "pct_sales_regions")
 
 
+@money_query
 def island_role_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales per year as seen by the North and South row-security roles.
 
@@ -169,12 +177,13 @@ def island_role_sales(spark: SparkSession, root: str) -> DataFrame:
                                   island(F.col("latitude")).alias("role"))
     seen = star.lines.join(regions, "delivery_region_index", "inner")
     return seen.groupBy("role", _year()).agg(
-        F.sum("total_revenue").alias("total_sales"),
+        money_sum("total_revenue").alias("total_sales"),
         F.count(F.lit(1)).alias("total_transactions"),
         distinct_count_with_blank(F.col("city")).alias("cities_with_sales"),
     )
 
 
+@money_query
 def star_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed sales lines with customer, product and region attributes attached."""
     star = Star.load(spark, root)
@@ -190,15 +199,17 @@ def star_sales_lines(spark: SparkSession, root: str) -> DataFrame:
                       "suburb", "city", "island", "order_quantity", "total_revenue")
 
 
+@money_query
 def sales_by_ship_month(spark: SparkSession, root: str) -> DataFrame:
     """Sales and transactions by the inactive ship-date relationship."""
     lines = typed_lines(spark, root)
     return lines.groupBy(F.year("ship_date").alias("ship_year"),
                          F.month("ship_date").alias("ship_month")).agg(
-        F.sum("total_revenue").alias("total_sales"),
+        money_sum("total_revenue").alias("total_sales"),
         F.count(F.lit(1)).alias("total_transactions"))
 
 
+@money_query
 def sales_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
     """Sales and profits per fiscal year label of the reporting calendar."""
     lines = typed_lines(spark, root)
@@ -206,22 +217,24 @@ def sales_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
     in_calendar = d.between(F.lit(REPORT_CALENDAR_START),
                             F.lit(REPORT_CALENDAR_END - dt.timedelta(days=1)))
     fy = F.when(in_calendar, fiscal_year_label(d)).alias("fy")
-    agg = lines.groupBy(fy).agg(F.sum("total_revenue").alias("total_sales"),
+    agg = lines.groupBy(fy).agg(money_sum("total_revenue").alias("total_sales"),
                                 F.sum(line_cost()).alias("total_costs"))
     return agg.select("fy", "total_sales",
                       blank_subtract(F.col("total_sales"), F.col("total_costs")).alias("total_profits"))
 
 
+@money_query
 def sales_by_week(spark: SparkSession, root: str) -> DataFrame:
     """Weekly sales and items by Monday-first week numbers within each year."""
     lines = typed_lines(spark, root).where(F.col("order_date").isNotNull())
     return lines.groupBy(_year(), week_number("order_date").alias("week_number")).agg(
         F.max(week_ending("order_date")).alias("week_ending"),
-        F.sum("total_revenue").alias("total_sales"),
+        money_sum("total_revenue").alias("total_sales"),
         F.sum("order_quantity").alias("total_items"),
     ).select("year", "week_number", "week_ending", "total_sales", "total_items")
 
 
+@money_query
 def formatted_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Year-level key figures rendered with the model's format strings."""
     lines = typed_lines(spark, root)
@@ -252,6 +265,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFr
     )
 
 
+@money_query
 def approx_revenue_quantiles_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of line revenue per city.
 
@@ -265,6 +279,7 @@ def approx_revenue_quantiles_by_city(spark: SparkSession, root: str) -> DataFram
         "city", "lines", F.col("q")[0].alias("p50_revenue"), F.col("q")[1].alias("p90_revenue"))
 
 
+@money_query
 def preview_typed_sales(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """Up to ``n`` typed lines, any of them, for a quick look."""
     return typed_lines(spark, root).limit(n)
@@ -294,6 +309,7 @@ def padded_calendar(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@money_query
 def date_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales, transactions and active customers from year down to day, with totals.
 
@@ -305,7 +321,7 @@ def date_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     lines = star.lines.select("order_date", "customer_name_index", "total_revenue")
     keys = [F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
             F.month("order_date").alias("month"), F.dayofmonth("order_date").alias("day")]
-    daily = lines.groupBy(*keys).agg(F.sum("total_revenue").alias("s"), F.count(F.lit(1)).alias("n"))
+    daily = lines.groupBy(*keys).agg(money_sum("total_revenue").alias("s"), F.count(F.lit(1)).alias("n"))
     sums = daily.rollup("year", "quarter", "month", "day").agg(
         F.sum("s").alias("total_sales"), F.sum("n").alias("total_transactions"),
         F.grouping_id().alias("gid"))
@@ -328,11 +344,6 @@ def date_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(counts["customers_with_sales"], F.lit(0)).alias("customers_with_sales"))
 
 
-def read_sales_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three dimension tables, as stored."""
-    return {name: read_table(spark, root, name) for name in ("customers", "products", "regions")}
-
-
 # Reference SQL (DuckDB dialect) for the queries above, written from their
 # definitions with plain joins and subqueries. Tests compare each query with it.
 _T = "WITH " + TYPED_LINES_SQL

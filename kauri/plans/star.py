@@ -14,10 +14,13 @@ handling for hot keys (one customer may hold a large share of all lines).
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from kauri.functions.blanks import blank_subtract, safe_divide
 from kauri.functions.parsing import parse_german_date, parse_german_number, parse_integer
@@ -99,16 +102,56 @@ def with_product_name(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(dim, "product_description_index", "left")
 
 
+MONEY_TYPE = "decimal(20,4)"
+
+
+def money(c: Column | str) -> Column:
+    """A money value as an exact decimal with four places.
+
+    Sums of exact decimals do not depend on the order rows arrive in, so a
+    total is the same however the data is partitioned, and a member's total
+    always equals itself when compared across two aggregations (ranks).
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return c.cast(MONEY_TYPE)
+
+
+def money_sum(c: Column | str) -> Column:
+    """Exact decimal sum of a money column; null when nothing is summed."""
+    return F.sum(money(c))
+
+
+def as_double(c: Column | str) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return c.cast("double")
+
+
+def money_out(df: DataFrame) -> DataFrame:
+    """Hand exact decimal money results out as doubles, the model's number type."""
+    return df.select(*[
+        F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, DecimalType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
+
+def money_query(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a query whose money columns are computed as decimals."""
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs) -> DataFrame:
+        return money_out(fn(*args, **kwargs))
+    return wrapper
+
+
 def line_cost() -> Column:
     """Cost of a line: quantity times unit cost, null when either is null."""
-    return F.col("order_quantity") * F.col("total_unit_cost")
+    return money(F.col("order_quantity") * F.col("total_unit_cost"))
 
 
 def kpi_aggregates() -> list[Column]:
     """Base aggregates of the key measures; finish with :func:`finish_kpis`."""
     return [
-        F.sum("total_revenue").alias("total_sales"),
-        F.sum(line_cost()).alias("total_costs"),
+        as_double(money_sum("total_revenue")).alias("total_sales"),
+        as_double(F.sum(line_cost())).alias("total_costs"),
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("order_quantity").alias("total_items"),
     ]
