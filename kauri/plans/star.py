@@ -207,3 +207,5 @@ typed AS (
          THEN TRY_CAST(replace(replace(trim(total_revenue), '.', ''), ',', '.') AS DOUBLE) END AS total_revenue
   FROM sales_orders
 )"""
+
+REFINE_SALES_ORDERS_SQL = "WITH " + TYPED_LINES_SQL + "\nSELECT * FROM typed\n"
