@@ -38,15 +38,18 @@ DATE_COLUMNS = ["order_date", "ship_date"]
 MONEY_COLUMNS = ["unit_price", "total_unit_cost", "total_revenue"]
 
 
-def land_raw(raw_text: DataFrame) -> DataFrame:
-    """Raw layer: integer columns typed, every other column copied unchanged."""
+def land_raw(raw_text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw layer: integer columns typed, every other column copied unchanged.
+
+    ``keep`` names extra columns to carry along unchanged after the 13.
+    """
     return raw_text.select(*[
         parse_integer(c).alias(c) if c in INTEGER_COLUMNS else F.col(c)
         for c in SALES_COLUMNS
-    ])
+    ], *keep)
 
 
-def refine(raw: DataFrame) -> DataFrame:
+def refine(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed layer: German-locale dates and money parsed; failures become null."""
     out = []
     for c in SALES_COLUMNS:
@@ -56,7 +59,7 @@ def refine(raw: DataFrame) -> DataFrame:
             out.append(parse_german_number(c).alias(c))
         else:
             out.append(F.col(c))
-    return raw.select(*out)
+    return raw.select(*out, *keep)
 
 
 def typed_lines(spark: SparkSession, root: str) -> DataFrame:
