@@ -58,19 +58,21 @@ def split_train_test(spark: SparkSession, root: str, target: str = "channel") ->
 
 def imputation_plan(spark: SparkSession, root: str) -> DataFrame:
     """Fill strategy, skew and fitted value for each numeric feature column."""
-    lines = typed_lines(spark, root)
+    lines = prepare.materialized_lines(spark, root)
     return prepare.imputation_table(spark, prepare.choose_imputation(lines, prepare.NUMERIC_FEATURES))
 
 
 def impute_features(spark: SparkSession, root: str) -> DataFrame:
     """Every sales line with missing numeric features filled by the fitted values."""
-    lines = typed_lines(spark, root)
-    return prepare.impute(lines, prepare.choose_imputation(lines, prepare.NUMERIC_FEATURES))
+    lines = prepare.materialized_lines(spark, root)
+    filled = prepare.impute(lines, prepare.choose_imputation(lines, prepare.NUMERIC_FEATURES))
+    return filled.select(*SALES_COLUMNS)
 
 
 def fill_missing_dates(spark: SparkSession, root: str) -> DataFrame:
     """Every sales line with missing order and ship dates set to each column's most frequent date."""
-    return prepare.fill_dates(typed_lines(spark, root), DATE_FEATURES)
+    lines = prepare.materialized_lines(spark, root)
+    return prepare.fill_dates(lines, DATE_FEATURES).select(*SALES_COLUMNS)
 
 
 def featurize_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +80,7 @@ def featurize_orders(spark: SparkSession, root: str) -> DataFrame:
     from kauri.ml.search import featurizer
     from pyspark.ml import Pipeline
 
-    lines = prepare.typed_lines_with_row_id(spark, root)
+    lines = prepare.materialized_lines(spark, root)
     prepared = prepare.fill_dates(prepare.impute(lines, prepare.choose_imputation(lines, prepare.NUMERIC_FEATURES)),
                                   DATE_FEATURES)
     features = [c for c, role in prepare.feature_roles(prepared, "", keep=("row_id",)) if role == "feature"]
@@ -88,7 +90,7 @@ def featurize_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def _prepared_split(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Train and test rows, imputed with statistics of the training rows, and the feature list."""
-    lines = prepare.typed_lines_with_row_id(spark, root).where(F.col(target).isNotNull())
+    lines = prepare.materialized_lines(spark, root).where(F.col(target).isNotNull())
     prepare.class_balance(lines, target).collect()
     lines = prepare.drop_empty_columns(prepare.apply_inferred_types(lines))
     lines = prepare.sanitize_names(lines)
@@ -164,7 +166,7 @@ def batch_predict_channel(spark: SparkSession, root: str) -> DataFrame:
     except Exception:
         _run_search(spark, root, "channel", "classification", CHANNEL_MODEL)
         model = load_model(spark, name)
-    lines = prepare.typed_lines_with_row_id(spark, root).where(F.col("channel").isNotNull())
+    lines = prepare.materialized_lines(spark, root).where(F.col("channel").isNotNull())
     lines = prepare.sanitize_names(prepare.drop_empty_columns(prepare.apply_inferred_types(lines)))
     plan = prepare.choose_imputation(lines, [c for c in prepare.NUMERIC_FEATURES if c in lines.columns])
     filled = prepare.fill_dates(prepare.impute(lines, plan), [c for c in DATE_FEATURES if c in lines.columns])

@@ -15,7 +15,8 @@ from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, Lon
 from pyspark.sql.window import Window as W
 
 from kauri.plans.star import land_raw, refine
-from kauri.sources.tables import read_table
+from kauri.session import checkpoint_root
+from kauri.sources.tables import read_table, spread
 
 IMBALANCE_LIMIT = 0.8
 TEST_SHARE = 0.2
@@ -31,11 +32,23 @@ def typed_lines_with_row_id(spark: SparkSession, root: str) -> DataFrame:
     not depend on the row's values (repeated lines get different ids) nor on
     how Spark happens to partition the scan.
     """
-    raw = read_table(spark, root, "sales_orders").select(
-        "*", F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("row_id"))
+    raw = spread(read_table(spark, root, "sales_orders").select(
+        "*", F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("row_id")))
     return refine(land_raw(raw, keep=("row_id",)), keep=("row_id",))
 
 
+def materialized_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed lines with row ids, parsed once and checkpointed for multi-pass fitting.
+
+    Fitting statistics takes several passes over the lines; the checkpoint
+    in the cluster's shared checkpoint folder makes them read the parsed
+    columns instead of parsing the source text again, and cuts the lineage
+    so a lost executor only recomputes from the checkpoint.
+    """
+    checkpoint_root(spark)
+    return typed_lines_with_row_id(spark, root).checkpoint(eager=True)
+
+
 def class_balance(df: DataFrame, target: str, limit: float = IMBALANCE_LIMIT) -> DataFrame:
     """Share of each non-null class; imbalanced when the largest share is strictly above ``limit``."""
     counts = df.where(F.col(target).isNotNull()).groupBy(target).agg(F.count(F.lit(1)).alias("row_count"))

@@ -2,8 +2,8 @@
 
 Raw layer: the sales file read with a fixed 13-column all-text schema and the
 four integer columns typed. Typed layer: German-locale dates and money
-parsed. Each table is one scan, one projection and one write, with no
-shuffle. The star refresh publishes its five tables together or not at all.
+parsed. Each table is one scan, one projection and one write. The star
+refresh publishes its five tables together or not at all.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from kauri.functions.dates import date_dimension
 from kauri.plans.star import SALES_COLUMNS, land_raw, refine
 from kauri.sources.lake import layer_path, publish, read_published, replace_table, source_key
-from kauri.sources.tables import read_table
+from kauri.sources.tables import read_table, spread
 
 SALES_FILE_SCHEMA = StructType([StructField(c, StringType(), True) for c in SALES_COLUMNS])
 STAR_TABLES = ["customers", "products", "regions", "date", "sales_orders"]
@@ -59,7 +59,7 @@ def land_raw_sales_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def refine_sales_orders(spark: SparkSession, root: str) -> DataFrame:
     """Retype the raw sales order lines into the typed layer, replacing it."""
-    raw = land_raw(read_table(spark, root, "sales_orders"))
+    raw = land_raw(spread(read_table(spark, root, "sales_orders")))
     target = layer_path(spark, f"typed/{source_key(root)}", "sales_orders")
     replace_table(refine(raw), target)
     return spark.read.parquet(target)
@@ -68,14 +68,15 @@ def refine_sales_orders(spark: SparkSession, root: str) -> DataFrame:
 def refresh_star(spark: SparkSession, root: str) -> DataFrame:
     """Land, retype and publish the five star tables in one run, all or none.
 
-    Raw and typed layers are written first; the publication then writes the
-    five tables into a new version and commits them together, so readers see
-    the previous star or the new one, never a mix. Returns the row count of
-    each published table.
+    The raw layer is written first. The typed tables are then written into a
+    new, not yet visible version of the star and committed together, so
+    readers see the previous star or the new one, never a mix; a stopped run
+    leaves only an uncommitted version behind. Returns the row count of each
+    published table.
     """
     key = source_key(root)
     dims = {name: read_table(spark, root, name) for name in ("customers", "products", "regions")}
-    raw_sales = land_raw(read_table(spark, root, "sales_orders"))
+    raw_sales = land_raw(spread(read_table(spark, root, "sales_orders")))
     for name, df in {**dims, "sales_orders": raw_sales}.items():
         replace_table(df, layer_path(spark, f"raw/{key}", name))
     raw = {name: spark.read.parquet(layer_path(spark, f"raw/{key}", name))
@@ -84,11 +85,8 @@ def refresh_star(spark: SparkSession, root: str) -> DataFrame:
         "customers": raw["customers"], "products": raw["products"], "regions": raw["regions"],
         "date": date_dimension(spark), "sales_orders": refine(raw["sales_orders"]),
     }
-    for name, df in typed.items():
-        replace_table(df, layer_path(spark, f"typed/{key}", name))
     star_root = layer_path(spark, "star", key)
-    version = publish(spark, star_root, {name: spark.read.parquet(layer_path(spark, f"typed/{key}", name))
-                                         for name in STAR_TABLES})
+    version = publish(spark, star_root, typed)
     counts = [read_published(spark, star_root, name, version)
               .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
               for name in STAR_TABLES]

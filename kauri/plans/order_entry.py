@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from kauri.operators.quality import (CheckRule, apply_defaults, check_columns, check_rules,
-                                     duplicate_keys, failed_rules, key_text, missing_references)
+from kauri.operators.quality import (CheckRule, apply_defaults, check_columns, check_rules, duplicate_keys,
+                                     fails, key_text, missing_references)
 from kauri.session import checkpoint_root, new_run_id
 from kauri.sources.lake import latest_version, layer_path, publish, read_published, replace_table, source_key
 from kauri.sources.tables import read_table
@@ -129,98 +129,91 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _violation(check: str, rule) -> "F.Column":
+    return F.struct(F.lit(check).alias("check"), (F.lit(rule) if isinstance(rule, str) else rule).alias("rule"))
+
+
 def _row_violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """The table with an array ``_violations`` of every rule, key and reference it breaks."""
+    """The table with ``_violations``: (check, rule) of every rule, key and reference a row breaks."""
     df = tables[name]
-    viol = failed_rules(df, CHECK_RULES.get(name, []))
+    found = [F.when(fails(F.expr(r.predicate)), _violation("check_order_rules", r.name))
+             for r in CHECK_RULES.get(name, [])]
     if name == "order_customers":
-        extra = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in CUSTOMER_NOT_NULL]
-        extra += [F.when(F.char_length(F.col(c)) > n, F.lit(f"max_length:{c}")) for c, n in CUSTOMER_MAX_LENGTH.items()]
-        viol = F.concat(viol, F.filter(F.array(*extra), lambda x: x.isNotNull()))
-    df = df.withColumn("_violations", viol)
+        found += [F.when(F.col(c).isNull(), _violation("check_customer_columns", f"not_null:{c}"))
+                  for c in CUSTOMER_NOT_NULL]
+        found += [F.when(F.char_length(F.col(c)) > n, _violation("check_customer_columns", f"max_length:{c}"))
+                  for c, n in CUSTOMER_MAX_LENGTH.items()]
     for cols in UNIQUE_KEYS.get(name, []):
-        key_name = "+".join(cols)
-        kcol = f"_key_{len(df.columns)}"
-        keyed = df.withColumn(kcol, key_text(df, cols))
-        dups = (keyed.groupBy(kcol).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-                .select(kcol, F.lit(True).alias("_dup")))
-        df = (keyed.join(dups, kcol, "left")
-              .withColumn("_violations", F.when(F.col("_dup"), F.array_append("_violations", F.lit(key_name)))
-                          .otherwise(F.col("_violations")))
-              .drop(kcol, "_dup"))
+        kcol = f"_key_{'_'.join(cols)}"
+        df = df.withColumn(kcol, key_text(df, cols))
+        dups = (df.groupBy(kcol).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                .select(kcol, F.lit(True).alias(f"_dup{kcol}")))
+        df = df.join(dups, kcol, "left").drop(kcol)
+        found.append(F.when(F.col(f"_dup{kcol}"), _violation("check_unique_keys", "+".join(cols))))
     for child, fk, parent, pk in FOREIGN_KEYS:
         if child != name:
             continue
-        keys = tables[parent].select(F.col(pk).alias("_pk")).distinct().withColumn("_found", F.lit(True))
-        df = (df.join(keys, F.col(fk) == F.col("_pk"), "left")
-              .withColumn("_violations",
-                          F.when(F.col(fk).isNotNull() & F.col("_found").isNull(),
-                                 F.array_append("_violations", F.lit(fk))).otherwise(F.col("_violations")))
-              .drop("_pk", "_found"))
-    return df
+        flag = f"_found_{fk}"
+        keys = tables[parent].select(F.col(pk).alias(f"_pk_{fk}")).distinct().withColumn(flag, F.lit(True))
+        df = df.join(keys, F.col(fk) == F.col(f"_pk_{fk}"), "left").drop(f"_pk_{fk}")
+        found.append(F.when(F.col(fk).isNotNull() & F.col(flag).isNull(), _violation("check_foreign_keys", fk)))
+    helper = [c for c in df.columns if c.startswith("_dup") or c.startswith("_found_")]
+    violations = F.filter(F.array(*found), lambda x: x.isNotNull()) if found else \
+        F.array().cast("array<struct<check:string,rule:string>>")
+    return df.withColumn("_violations", violations).drop(*helper)
 
 
 def validate_order_entry(spark: SparkSession, root: str) -> DataFrame:
     """Run every order-entry check, log each violation, and publish clean tables.
 
-    Writes an append-only error log (one row per violation), a quarantine
-    table per input table holding rows that break any rule, and clean tables
-    holding only rows that break none. Returns the violation count per
+    Each input table is scanned once: every row gets the list of rules, keys
+    and references it breaks, and is written, in one pass, either to the
+    quarantine or to the clean part of a new validated version, committed for
+    all five tables together. The error log (one row per violation) is
+    appended from the written rows. Returns the violation count per
     (check, table, rule).
     """
-    rules = check_order_rules(spark, root)
-    columns = check_customer_columns(spark, root)
-    keys = check_unique_keys(spark, root)
-    refs = check_foreign_keys(spark, root)
-    summary = (
-        rules.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit("check_order_rules").alias("check"), "table_name", "rule", "violations")
-        .unionByName(columns.select(F.lit("check_customer_columns").alias("check"),
-                                    F.lit("order_customers").alias("table_name"),
-                                    F.concat_ws(":", "rule", "column_name").alias("rule"), "violations"))
-        .unionByName(keys.groupBy("table_name", "key_name").agg(F.count(F.lit(1)).alias("violations"))
-                     .select(F.lit("check_unique_keys").alias("check"), "table_name",
-                             F.col("key_name").alias("rule"), "violations"))
-        .unionByName(refs.groupBy("child_table", "fk_column").agg(F.count(F.lit(1)).alias("violations"))
-                     .select(F.lit("check_foreign_keys").alias("check"), F.col("child_table").alias("table_name"),
-                             F.col("fk_column").alias("rule"), "violations")))
-
-    messages = (
-        rules.select(F.lit("check_order_rules").alias("check"), "table_name", "rule",
-                     F.concat(F.lit("row "), F.col("row_id").cast("string"), F.lit(" breaks "), "rule").alias("msg"))
-        .unionByName(keys.select(F.lit("check_unique_keys").alias("check"), "table_name",
-                                 F.col("key_name").alias("rule"),
-                                 F.concat(F.lit("key value '"), "key_value", F.lit("' held by "),
-                                          F.col("occurrences").cast("string"), F.lit(" rows")).alias("msg")))
-        .unionByName(refs.select(F.lit("check_foreign_keys").alias("check"), F.col("child_table").alias("table_name"),
-                                 F.col("fk_column").alias("rule"),
-                                 F.concat(F.lit("row "), F.col("child_id").cast("string"), F.lit(" references missing "),
-                                          F.col("missing_value").cast("string")).alias("msg"))))
     tables = _tables(spark, root)
-    customers = _row_violations(tables, "order_customers")
-    col_msgs = (customers.select(F.col("customer_id"), F.explode("_violations").alias("rule"))
-                .where(F.col("rule").contains(":"))
-                .select(F.lit("check_customer_columns").alias("check"), F.lit("order_customers").alias("table_name"),
-                        "rule", F.concat(F.lit("row "), F.col("customer_id").cast("string"), F.lit(" breaks "),
-                                         "rule").alias("msg")))
+    flagged = {name: _row_violations(tables, name).withColumn(
+        "state", F.when(F.size("_violations") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
+        for name in ORDER_TABLES}
+    out_root = layer_path(spark, "order_entry/validated", source_key(root))
+    version = publish(spark, out_root, flagged, partition_by=["state"])
+    written = {name: read_published(spark, out_root, name, version) for name in ORDER_TABLES}
+
+    broken = None
+    for name, df in written.items():
+        part = (df.where(F.col("state") == "quarantine")
+                .select(F.lit(name).alias("table_name"), F.col(ROW_ID[name]).cast("bigint").alias("row_id"),
+                        F.explode("_violations").alias("v"))
+                .select("table_name", "row_id", "v.check", "v.rule"))
+        broken = part if broken is None else broken.unionByName(part)
+
     error_number = F.lit(None).cast("int")
     for check, number in ERROR_NUMBERS.items():
         error_number = F.when(F.col("check") == check, F.lit(number)).otherwise(error_number)
-    log = messages.unionByName(col_msgs).select(
+    log = broken.select(
         F.localtimestamp().alias("error_time"), F.current_user().alias("user_name"),
         error_number.alias("error_number"), F.lit(16).alias("error_severity"), F.lit(1).alias("error_state"),
         F.col("check").alias("error_procedure"), F.lit(None).cast("int").alias("error_line"),
-        F.concat_ws(": ", "table_name", "rule", "msg").alias("error_message"))
+        F.concat_ws(": ", "table_name", "rule", F.concat(F.lit("row "), F.col("row_id").cast("string")))
+        .alias("error_message"))
     log.write.mode("append").parquet(layer_path(spark, "order_entry", "error_log"))
 
-    clean: dict[str, DataFrame] = {}
-    for name in ORDER_TABLES:
-        flagged = customers if name == "order_customers" else _row_violations(tables, name)
-        bad = F.size("_violations") > 0
-        replace_table(flagged.where(bad), layer_path(spark, "order_entry/quarantine", name))
-        clean[name] = flagged.where(~bad).drop("_violations")
-    publish(spark, layer_path(spark, "order_entry", "clean"), clean)
-    return summary
+    per_row = (broken.where(F.col("check") != "check_unique_keys")
+               .groupBy("check", "table_name", "rule").agg(F.count(F.lit(1)).alias("violations")))
+    key_values = (check_unique_keys(spark, root).groupBy("table_name", "key_name")
+                  .agg(F.count(F.lit(1)).alias("violations"))
+                  .select(F.lit("check_unique_keys").alias("check"), "table_name",
+                          F.col("key_name").alias("rule"), "violations"))
+    return per_row.unionByName(key_values)
+
+
+def clean_order_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The clean rows of the latest validated version of each order-entry table."""
+    out_root = layer_path(spark, "order_entry/validated", source_key(root))
+    return {name: read_published(spark, out_root, name).where(F.col("state") == "clean")
+            .drop("state", "_violations") for name in ORDER_TABLES}
 
 
 def fill_order_header_defaults(headers: DataFrame) -> DataFrame:

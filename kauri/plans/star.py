@@ -24,7 +24,7 @@ from pyspark.sql.types import DecimalType
 
 from kauri.functions.blanks import blank_subtract, safe_divide
 from kauri.functions.parsing import parse_german_date, parse_german_number, parse_integer
-from kauri.sources.tables import read_table
+from kauri.sources.tables import read_table, spread
 
 SALES_COLUMNS = [
     "order_number", "order_date", "ship_date", "customer_name_index", "channel",
@@ -64,7 +64,7 @@ def refine(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def typed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed sales lines computed from the landed text table, repeated rows kept."""
-    return refine(land_raw(read_table(spark, root, "sales_orders")))
+    return refine(land_raw(spread(read_table(spark, root, "sales_orders"))))
 
 
 @dataclass

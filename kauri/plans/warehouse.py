@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 from kauri.sources.tables import read_table
 
 REACHABLE_CATEGORIES_SQL_TEXT = """
-WITH RECURSIVE walk (product_category_id, parent_id, name, root_id, depth, path) AS (
+WITH RECURSIVE walk (product_category_id, parent_id, name, root_id, depth, path, lineage) AS (
   SELECT product_category_id, parent_product_category_id, name, product_category_id, 0,
-         coalesce(name, '')
+         coalesce(name, ''), array(product_category_id)
   FROM {categories} WHERE parent_product_category_id IS NULL
   UNION ALL
   SELECT c.product_category_id, c.parent_product_category_id, c.name, w.root_id, w.depth + 1,
-         concat(w.path, ' > ', coalesce(c.name, ''))
+         concat(w.path, ' > ', coalesce(c.name, '')), concat(w.lineage, array(c.product_category_id))
   FROM {categories} c JOIN walk w ON c.parent_product_category_id = w.product_category_id
 )
-SELECT product_category_id, parent_id, name, root_id, depth, path FROM walk
+SELECT product_category_id, parent_id, name, root_id, depth, path, lineage FROM walk
 """
 
 
 def reachable_categories(spark: SparkSession, categories: DataFrame) -> DataFrame:
-    """Every category reachable from a root, with its root, depth and name path."""
+    """Every category reachable from a root, with its root, depth, name path and lineage.
+
+    ``lineage`` lists the ids from the root down to the category itself, so
+    the (ancestor, descendant) closure is one ``explode`` away.
+    """
     return spark.sql(REACHABLE_CATEGORIES_SQL_TEXT, categories=categories)
 
 
@@ -70,7 +74,8 @@ def category_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     """Order-line count and net sales of each category and everything beneath it.
 
     Detail rows are summed per category first; the (ancestor, descendant)
-    closure of the tree, which is dimension-sized, then rolls the sums up.
+    closure of the tree, taken from each category's lineage and
+    dimension-sized, then rolls the sums up.
     """
     cats = read_table(spark, root, "product_categories")
     details = read_table(spark, root, "order_details")
@@ -81,16 +86,8 @@ def category_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     per_category = (details.join(products, "product_id", "inner")
                     .groupBy("product_category_id")
                     .agg(F.count(F.lit(1)).alias("n"), F.sum(line_total).alias("s")))
-    closure = spark.sql("""
-        WITH RECURSIVE up (ancestor_id, descendant_id) AS (
-          SELECT product_category_id, product_category_id FROM {walk}
-          UNION ALL
-          SELECT w.parent_id, u.descendant_id
-          FROM up u JOIN {walk} w ON w.product_category_id = u.ancestor_id
-          WHERE w.parent_id IS NOT NULL
-        )
-        SELECT ancestor_id, descendant_id FROM up
-    """, walk=reachable_categories(spark, cats).select("product_category_id", "parent_id"))
+    closure = reachable_categories(spark, cats).select(
+        F.explode("lineage").alias("ancestor_id"), F.col("product_category_id").alias("descendant_id"))
     rolled = (closure.join(per_category, closure["descendant_id"] == per_category["product_category_id"], "left")
               .groupBy(F.col("ancestor_id").alias("product_category_id"))
               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("lines"),

@@ -43,14 +43,18 @@ def _commits_path(root: str) -> str:
     return f"{root}/_commits"
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+            partition_by: list[str] | None = None) -> str:
     """Write every table into a new version under ``root``, then commit them together.
 
     Returns the committed version id.
     """
     version = new_run_id()
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/v={version}/{name}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{root}/v={version}/{name}")
     record = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))],
         "version string, committed_at timestamp_ntz, tables array<string>")
