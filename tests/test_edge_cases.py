@@ -191,3 +191,49 @@ def test_unknown_check_results_pass(spark):
                                "product_id bigint, rowguid string, weight double")
     weight = [r for r in CHECK_RULES["catalog_products"] if r.name == "CK_Product_Weight"]
     assert [r["row_id"] for r in check_rules(df, "catalog_products", "product_id", weight).collect()] == [2]
+
+
+def _made_up_workbook(sheets: dict) -> bytes:
+    """A minimal two-part .xlsx built by hand; its content is made up for the test."""
+    import io
+    import zipfile
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    names = list(sheets)
+    shared = sorted({v for rows in sheets.values() for row in rows for v in row if isinstance(v, str)})
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>' + "".join(
+            f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(names)) + "</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}">' + "".join(
+            f'<Relationship Id="rId{i + 1}" Target="worksheets/s{i + 1}.xml"/>' for i in range(len(names)))
+            + "</Relationships>")
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">' + "".join(f"<si><t>{s}</t></si>" for s in shared)
+                   + "</sst>")
+        for i, n in enumerate(names):
+            body = []
+            for r, row in enumerate(sheets[n], start=1):
+                cells = "".join(
+                    (f'<c r="{chr(65 + c)}{r}" t="s"><v>{shared.index(v)}</v></c>' if isinstance(v, str)
+                     else f'<c r="{chr(65 + c)}{r}"><v>{v}</v></c>') for c, v in enumerate(row) if v is not None)
+                body.append(f'<row r="{r}">{cells}</row>')
+            z.writestr(f"xl/worksheets/s{i + 1}.xml", f'<worksheet xmlns="{main}"><sheetData>{"".join(body)}'
+                       "</sheetData></worksheet>")
+    return buf.getvalue()
+
+
+def test_workbook_sheets_are_read_by_name_and_header(spark):
+    from kauri.sources.workbooks import read_machine_workbooks
+
+    folder = tempfile.mkdtemp(prefix="kauri-books-")
+    book = _made_up_workbook({
+        "Machine_2": [["machine_id", "data_column_4", "data_column_3"], [7, 40, None], [8, None, 30]],
+        "Machine_1": [["machine_id", "data_column_1", "data_column_2"], [7, 1, 2]],
+    })
+    with open(os.path.join(folder, "one.xlsx"), "wb") as f:
+        f.write(book)
+    rows = {(r["sheet"], r["machine_id"]): r for r in read_machine_workbooks(spark, folder).collect()}
+    assert (rows[("Machine_1", 7)]["data_column_1"], rows[("Machine_1", 7)]["data_column_2"]) == (1, 2)
+    assert (rows[("Machine_2", 7)]["data_column_4"], rows[("Machine_2", 7)]["data_column_3"]) == (40, None)
+    assert rows[("Machine_2", 8)]["data_column_3"] == 30
