@@ -65,11 +65,17 @@ def default_summary_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 @money_query
 def last_sale_by_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer name, the last day with sales and the sales of that whole day."""
+    """Per customer name, the last day with sales and the sales of that whole day.
+
+    Lines are summed per (customer index, day) before the name lookup, so a
+    customer holding a large share of all lines reaches the join as one row
+    per day, not as its lines.
+    """
     star = Star.load(spark, root)
-    lines = with_customer_name(star.lines.where(F.col("order_date").isNotNull()), star.customers)
-    daily = (lines.groupBy("customer_names", "order_date")
-             .agg(money_sum("total_revenue").alias("day_sales"))
+    per_index = (star.lines.where(F.col("order_date").isNotNull())
+                 .groupBy("customer_name_index", "order_date").agg(money_sum("total_revenue").alias("s")))
+    daily = (with_customer_name(per_index, star.customers)
+             .groupBy("customer_names", "order_date").agg(F.sum("s").alias("day_sales"))
              .where(F.col("day_sales").isNotNull()))
     return daily.groupBy("customer_names").agg(
         F.max("order_date").alias("last_sales_date"),
@@ -112,10 +118,15 @@ def member_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 @money_query
 def avg_sales_per_customer_by_city(spark: SparkSession, root: str) -> DataFrame:
-    """Mean over customer names of each name's sales within a city."""
+    """Mean over customer names of each name's sales within a city.
+
+    Lines are summed per (region, customer index) before the lookups.
+    """
     star = Star.load(spark, root)
-    lines = with_customer_name(with_city(star.lines, star.regions), star.customers)
-    per_name = lines.groupBy("city", "customer_names").agg(money_sum("total_revenue").alias("s"))
+    per_index = star.lines.groupBy("delivery_region_index", "customer_name_index").agg(
+        money_sum("total_revenue").alias("s"))
+    named = with_customer_name(with_city(per_index, star.regions), star.customers)
+    per_name = named.groupBy("city", "customer_names").agg(F.sum("s").alias("s"))
     return per_name.groupBy("city").agg(
         F.sum("s").alias("total_sales"),
         F.avg("s").alias("avg_sales_per_customer"),
@@ -124,11 +135,19 @@ def avg_sales_per_customer_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 @money_query
 def customer_lifetime_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """The year's sales per customer name beside that name's lifetime figures."""
+    """The year's sales per customer name beside that name's lifetime figures.
+
+    Lines are summed per (year, customer index) first; names, yearly cells
+    and lifetime totals are all built from those sums.
+    """
     star = Star.load(spark, root)
-    lines = with_customer_name(star.lines, star.customers)
-    per_year = lines.groupBy(_year(), "customer_names").agg(money_sum("total_revenue").alias("total_sales"))
-    lifetime = finish_kpis(lines.groupBy("customer_names").agg(*kpi_aggregates()))
+    per_index = star.lines.groupBy(_year(), "customer_name_index").agg(
+        money_sum("total_revenue").alias("s"), F.sum(line_cost()).alias("k"), F.count(F.lit(1)).alias("n"))
+    named = with_customer_name(per_index, star.customers)
+    per_year = named.groupBy("year", "customer_names").agg(F.sum("s").alias("total_sales"))
+    lifetime = finish_kpis(named.groupBy("customer_names").agg(
+        F.sum("s").alias("total_sales"), F.sum("k").alias("total_costs"),
+        F.sum("n").alias("total_transactions")))
     lifetime = lifetime.select(
         F.col("customer_names").alias("_name"),
         F.col("total_sales").alias("lifetime_sales"),
