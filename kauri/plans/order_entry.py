@@ -306,20 +306,35 @@ def order_status_text(spark: SparkSession, root: str) -> DataFrame:
                           status_text(F.col("status")).alias("status_text"))
 
 
+def register_customer_lookup(spark: SparkSession, customers: DataFrame, name: str) -> str:
+    """Register the customer lookup table function over ``customers``; returns its name.
+
+    ``<name>(id)`` returns the id, first and last name of the customers with
+    that id, like the order database's inline table function.
+    """
+    view = f"{name}_source"
+    customers.createOrReplaceTempView(view)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT)
+        RETURNS TABLE (customer_id BIGINT, first_name STRING, last_name STRING)
+        RETURN SELECT customer_id, first_name, last_name FROM {view} WHERE customer_id = id""")
+    return name
+
+
 def orders_with_customer_names(spark: SparkSession, root: str) -> DataFrame:
-    """Each order with its customer's first and last name, through a lookup table function.
+    """Each order with its customer's first and last name, through the lookup table function.
 
-    The lookup is a SQL table function applied laterally per header; Catalyst
+    The function is applied laterally per header; Catalyst inlines and
     decorrelates it into an equi-join, so it scales like any join.
     """
     headers = read_table(spark, root, "order_headers")
-    customers = read_table(spark, root, "order_customers")
+    lookup = register_customer_lookup(spark, read_table(spark, root, "order_customers"),
+                                      f"customer_information_{source_key(root)}")
     return spark.sql(
-        """
-        SELECT h.sales_order_id, h.revision_number, h.customer_id, c.first_name, c.last_name
-        FROM {headers} h,
-        LATERAL (SELECT first_name, last_name FROM {customers} k WHERE k.customer_id = h.customer_id) c
-        """, headers=headers, customers=customers)
+        f"""
+        SELECT h.sales_order_id, h.revision_number, c.customer_id, c.first_name, c.last_name
+        FROM {{headers}} h, LATERAL {lookup}(h.customer_id) c
+        """, headers=headers)
 
 
 def order_entry_daily_totals(spark: SparkSession, root: str) -> DataFrame:
