@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType
 
 from kauri.ml import prepare
 from kauri.ml.search import (load_model, register_model, search, trials_frame, write_predictions)
-from kauri.plans.star import SALES_COLUMNS, typed_lines
+from kauri.plans.star import SALES_COLUMNS, TYPED_LINES_SQL, typed_lines
 from kauri.sources.lake import layer_path, replace_table, source_key
 
 CHANNEL_MODEL = "sales.channel_classifier"
@@ -177,3 +177,40 @@ def batch_predict_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def save_table(df: DataFrame, spark: SparkSession, name: str) -> None:
     replace_table(df, layer_path(spark, "ml", name))
+
+
+# Reference SQL (DuckDB dialect) for the preparation steps with exact results.
+_T = "WITH " + TYPED_LINES_SQL
+
+CLASS_BALANCE_CHANNEL_SQL = _T + """
+, c AS (SELECT channel, count(*) AS row_count FROM typed WHERE channel IS NOT NULL GROUP BY 1),
+s AS (SELECT channel, row_count, row_count / sum(row_count) OVER () AS share FROM c)
+SELECT channel, row_count, share, max(share) OVER () > 0.8 AS is_imbalanced FROM s
+"""
+
+DROP_EMPTY_COLUMNS_SQL = _T + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null_count, count({c}) > 0 AS kept FROM typed"
+    for c in SALES_COLUMNS)
+
+INFER_FEATURE_TYPES_SQL = _T + "\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, CASE WHEN count({c}) > 0 AND coalesce(bool_and({c} = floor({c})), true) "
+     f"THEN 'bigint' ELSE 'double' END AS inferred_type FROM typed"
+     if c in ("unit_price", "total_unit_cost", "total_revenue") else
+     f"SELECT '{c}' AS column_name, '{t}' AS inferred_type"
+     for c, t in zip(SALES_COLUMNS, ["string", "date", "date", "bigint", "string", "string", "string", "bigint",
+                                     "bigint", "bigint", "double", "double", "double"])])
+
+SELECT_FEATURES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{c}', '{'target' if c == 'channel' else 'feature'}')"
+    for c in SALES_COLUMNS if c not in ("order_number", "currency_code", "warehouse_code")) + \
+    ") AS t(column_name, role)"
+
+FILL_MISSING_DATES_SQL = _T + """
+, mo AS (SELECT order_date AS d FROM typed WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+ms AS (SELECT ship_date AS d FROM typed WHERE ship_date IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT order_number, coalesce(order_date, (SELECT d FROM mo)) AS order_date,
+       coalesce(ship_date, (SELECT d FROM ms)) AS ship_date, customer_name_index, channel, currency_code,
+       warehouse_code, delivery_region_index, product_description_index, order_quantity, unit_price,
+       total_unit_cost, total_revenue
+FROM typed
+"""

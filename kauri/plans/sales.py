@@ -549,3 +549,23 @@ SELECT CASE grouping(y, q, m, d) WHEN 15 THEN 'total' WHEN 7 THEN 'year' WHEN 3
        count(DISTINCT CASE WHEN matched THEN coalesce(customer_names, chr(1)) END) AS customers_with_sales
 FROM parts GROUP BY ROLLUP (y, q, m, d)
 """
+
+FORMATTED_KPIS_SQL = _T + """
+, agg AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, sum(CAST(total_revenue AS DECIMAL(20,4))) AS s,
+         sum(CAST(order_quantity * total_unit_cost AS DECIMAL(20,4))) AS k, count(*) AS n,
+         max(CASE WHEN total_revenue IS NOT NULL THEN order_date END) AS d
+  FROM typed GROUP BY 1),
+m AS (SELECT *, CAST(s AS DOUBLE) AS sd,
+             CASE WHEN s IS NULL AND k IS NULL THEN NULL ELSE CAST(coalesce(s, 0) - coalesce(k, 0) AS DOUBLE) END AS p
+      FROM agg)
+SELECT year,
+  CASE WHEN sd IS NOT NULL THEN (CASE WHEN round(sd, 2) < 0 THEN '-' ELSE '' END) || '$'
+       || format('{:,.2f}', abs(round(sd, 2))) END AS total_sales_text,
+  format('{:,}', n) AS total_transactions_text,
+  CASE WHEN p IS NOT NULL THEN
+       format('{:,.0f}', round(CASE WHEN sd IS NULL OR sd = 0 THEN 0.0 ELSE p / sd END * 100)) || ' %' END
+    AS profit_margin_text,
+  strftime(d, '%-d/%m/%Y') AS last_sales_date_text
+FROM m
+"""

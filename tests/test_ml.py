@@ -124,3 +124,10 @@ def test_featurized_orders_have_one_vector_per_line(spark, small_root):
 def test_no_row_is_dropped_by_scoring(spark, medium_root):
     lines = typed_lines(spark, medium_root).where(F.col("channel").isNotNull()).count()
     assert jobs.batch_predict_channel(spark, medium_root).count() == lines
+
+
+@pytest.mark.parametrize("name", ["class_balance_channel", "drop_empty_columns", "infer_feature_types",
+                                  "select_features", "fill_missing_dates"])
+def test_preparation_matches_reference_sql(spark, medium_root, name):
+    from oracle import assert_same_rows
+    assert_same_rows(getattr(jobs, name)(spark, medium_root), getattr(jobs, f"{name.upper()}_SQL"), medium_root)

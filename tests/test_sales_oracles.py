@@ -21,6 +21,7 @@ CASES = [
     (sales.sales_by_ship_month, sales.SALES_BY_SHIP_MONTH_SQL, ["ship_year", "ship_month"]),
     (sales.sales_by_fiscal_year, sales.SALES_BY_FISCAL_YEAR_SQL, ["fy"]),
     (sales.sales_by_week, sales.SALES_BY_WEEK_SQL, ["year", "week_number"]),
+    (sales.formatted_kpis, sales.FORMATTED_KPIS_SQL, ["year"]),
     (sales.padded_calendar, sales.PADDED_CALENDAR_SQL, ["date"]),
     (sales.date_rollup_sales, sales.DATE_ROLLUP_SALES_SQL, ["level_name", "year", "quarter", "month", "day"]),
 ]
