@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window as W
 
+from kauri.plans.events import utc_hour
 from kauri.session import checkpoint_root
 from kauri.sources.lake import layer_path, source_key
 from kauri.sources.tables import table_path
@@ -85,7 +86,7 @@ def hourly_ingestion_counts_stream(spark: SparkSession, root: str) -> DataFrame:
         {"name": "window_start", "type": "timestamp", "nullable": True, "metadata": {}},
         {"name": "window_end", "type": "timestamp", "nullable": True, "metadata": {}},
         {"name": "ingestion_count", "type": "long", "nullable": False, "metadata": {}}]})
-    return newest_rows(spark, sink, ["window_start"], schema).orderBy("window_start")
+    return newest_rows(spark, sink, ["window_start"], schema)
 
 
 def machine_hourly_readings_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +103,7 @@ def machine_hourly_readings_stream(spark: SparkSession, root: str) -> DataFrame:
               .select("event_id", "machine_id", "reading", "event_time", "ingestion_time")
               .withWatermark("ingestion_time", ARRIVAL_DELAY)
               .dropDuplicatesWithinWatermark(["event_id"]))
-    hour = F.date_trunc("hour", "event_time")
+    hour = utc_hour("event_time")
     late = F.col("ingestion_time") > hour + F.expr("INTERVAL 2 HOURS")
     partial = (events.groupBy("machine_id", hour.alias("hour"), F.window("ingestion_time", "1 hour").alias("arrival"))
                .agg(F.count(F.lit(1)).alias("readings"), F.sum("reading").alias("reading_sum"),
