@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,23 +66,36 @@ def typed_lines(spark: SparkSession, root: str) -> DataFrame:
     return refine(land_raw(spread(read_table(spark, root, "sales_orders"))))
 
 
-@dataclass
 class Star:
-    """The fact and its dimensions, each a DataFrame."""
+    """The fact and its dimensions, each read on first use.
 
-    lines: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    regions: DataFrame
+    Each table is scanned only by the queries that use it; reading a table's
+    footer costs a round trip to storage, so unused dimensions are never
+    touched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root = spark, root
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Star":
-        return cls(
-            lines=typed_lines(spark, root),
-            customers=read_table(spark, root, "customers"),
-            products=read_table(spark, root, "products"),
-            regions=read_table(spark, root, "regions"),
-        )
+        return cls(spark, root)
+
+    @functools.cached_property
+    def lines(self) -> DataFrame:
+        return typed_lines(self._spark, self._root)
+
+    @functools.cached_property
+    def customers(self) -> DataFrame:
+        return read_table(self._spark, self._root, "customers")
+
+    @functools.cached_property
+    def products(self) -> DataFrame:
+        return read_table(self._spark, self._root, "products")
+
+    @functools.cached_property
+    def regions(self) -> DataFrame:
+        return read_table(self._spark, self._root, "regions")
 
 
 def with_city(lines: DataFrame, regions: DataFrame, extra: list[str] | None = None) -> DataFrame:

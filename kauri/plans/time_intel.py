@@ -123,17 +123,29 @@ def year_over_year_monthly(spark: SparkSession, root: str,
 def ytd_comparison_monthly(spark: SparkSession, root: str,
                            first: dt.date = dt.date(2016, 1, 1),
                            last: dt.date = dt.date(2021, 5, 1)) -> DataFrame:
-    """Calendar year-to-date sales per month against the same period last year."""
-    monthly = _monthly_sums(spark, root)
-    grid = month_spine(spark, dt.date(first.year - 1, 1, 1), last)
-    w = W.partitionBy("year").orderBy("month_of_year").rowsBetween(W.unboundedPreceding, W.currentRow)
-    ytd = grid.join(monthly, ["year", "month_of_year"], "left") \
-        .select("year", "month_of_year", F.sum("total_sales").over(w).alias("sales_ytd"))
-    prev = ytd.select((F.col("year") + 1).alias("year"), "month_of_year",
-                      F.col("sales_ytd").alias("sales_ytd_ly"))
-    out = ytd.join(prev, ["year", "month_of_year"], "left").where(
-        (F.col("year") * 100 + F.col("month_of_year")).between(
-            first.year * 100 + first.month, last.year * 100 + last.month))
+    """Calendar year-to-date sales per month against the same period last year.
+
+    Year-to-date totals are running sums over a dense daily calendar from the
+    year before ``first`` to the end of ``last``'s month, so the value at any
+    date is one equi-join away: this month's last day for ``sales_ytd``, and
+    that day moved back twelve months (29 February becoming 28 February) for
+    ``sales_ytd_ly``.
+    """
+    start = dt.date(first.year - 1, 1, 1)
+    end = (dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1))
+    lines = _dated_lines(spark, root).where(F.col("order_date").between(F.lit(start), F.lit(end)))
+    daily = lines.groupBy(F.col("order_date").alias("date")).agg(money_sum("total_revenue").alias("s"))
+    days = day_spine(spark, start, end).join(daily, "date", "left")
+    ytd_window = (W.partitionBy(F.year("date")).orderBy("date")
+                  .rowsBetween(W.unboundedPreceding, W.currentRow))
+    ytd = days.select("date", F.sum("s").over(ytd_window).alias("ytd"))
+    months = month_spine(spark, first, last).withColumn(
+        "month_end", F.last_day(F.make_date("year", "month_of_year", F.lit(1))))
+    now = ytd.select(F.col("date").alias("month_end"), F.col("ytd").alias("sales_ytd"))
+    before = ytd.select(F.col("date").alias("ly_end"), F.col("ytd").alias("sales_ytd_ly"))
+    out = (months.join(now, "month_end", "left")
+           .withColumn("ly_end", F.add_months("month_end", -12))
+           .join(before, "ly_end", "left"))
     return out.select("year", "month_of_year", "sales_ytd", "sales_ytd_ly",
                       ratio_minus_one(F.col("sales_ytd_ly"), F.col("sales_ytd")).alias("pct_change_lytd"))
 
@@ -203,7 +215,7 @@ v AS (
     (SELECT sum(total_revenue) FROM typed WHERE order_date BETWEEN make_date(m.year, 1, 1)
        AND last_day(make_date(m.year, m.month_of_year, 1))) AS sales_ytd,
     (SELECT sum(total_revenue) FROM typed WHERE order_date BETWEEN make_date(m.year - 1, 1, 1)
-       AND last_day(make_date(m.year - 1, m.month_of_year, 1))) AS sales_ytd_ly
+       AND CAST(last_day(make_date(m.year, m.month_of_year, 1)) - INTERVAL 1 YEAR AS DATE)) AS sales_ytd_ly
   FROM months m)
 SELECT *, coalesce(CASE WHEN sales_ytd <> 0 THEN sales_ytd_ly / sales_ytd END, 0) - 1 AS pct_change_lytd FROM v
 """

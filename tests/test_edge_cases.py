@@ -237,3 +237,12 @@ def test_workbook_sheets_are_read_by_name_and_header(spark):
     assert (rows[("Machine_1", 7)]["data_column_1"], rows[("Machine_1", 7)]["data_column_2"]) == (1, 2)
     assert (rows[("Machine_2", 7)]["data_column_4"], rows[("Machine_2", 7)]["data_column_3"]) == (40, None)
     assert rows[("Machine_2", 8)]["data_column_3"] == 30
+
+
+def test_year_to_date_last_year_stops_at_the_twenty_eighth(spark):
+    lines = [sale("29.2.2020", "5,00"), sale("28.2.2020", "1,00"), sale("1.2.2021", "200,00")]
+    rows = {(r["year"], r["month_of_year"]): r for r in
+            time_intel.ytd_comparison_monthly(spark, star_root(spark, lines)).collect()}
+    assert rows[(2021, 2)]["sales_ytd_ly"] == 1.0
+    assert rows[(2021, 3)]["sales_ytd_ly"] == 6.0
+    assert rows[(2020, 2)]["sales_ytd"] == 6.0
