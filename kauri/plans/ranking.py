@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kauri.operators.ranking import rank_against
 from kauri.plans.sales import distinct_count_with_blank, island
-from kauri.plans.star import TYPED_LINES_SQL, Star, money_query, money_sum, with_city, with_product_name
+from kauri.plans.star import TYPED_LINES_SQL, Star, money_query, money_sum
 
 
 def _year_lines(star: Star) -> DataFrame:
@@ -19,34 +19,41 @@ def _year_lines(star: Star) -> DataFrame:
                              "product_description_index", "total_revenue")
 
 
-def _region_candidates(lines: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per year, each region row's sales; only rows that have lines appear."""
-    keys = regions.select(F.col("index").alias("delivery_region_index"))
-    return (lines.join(keys, "delivery_region_index", "left_semi")
-            .groupBy("year", "delivery_region_index").agg(money_sum("total_revenue").alias("v")))
+def _per_member(lines: DataFrame, key: str, dim: DataFrame, dim_key: str, attrs: list[str]) -> DataFrame:
+    """Sales per (year, member key) from one scan, with the member's attributes looked up.
+
+    ``matched`` tells whether the key names a dimension row. Cells of any
+    coarser grain, and the candidates, are all built from these sums, so the
+    fact lines are read once per query.
+    """
+    sums = lines.groupBy("year", F.col(key).alias("member")).agg(money_sum("total_revenue").alias("s"))
+    lookup = dim.select(F.col(dim_key).alias("member"), *attrs).withColumn("matched", F.lit(True))
+    return sums.join(lookup, "member", "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
 
 
 @money_query
 def product_sales_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank each product name's yearly sales against every product row's sales."""
     star = Star.load(spark, root)
-    lines = _year_lines(star)
-    cells = (with_product_name(lines, star.products)
-             .groupBy("year", "product_name").agg(money_sum("total_revenue").alias("product_sales")))
-    keys = star.products.select(F.col("product_index").alias("product_description_index"))
-    cands = (lines.join(keys, "product_description_index", "left_semi")
-             .groupBy("year", "product_description_index").agg(money_sum("total_revenue").alias("product_sales")))
+    members = _per_member(_year_lines(star), "product_description_index", star.products, "product_index",
+                          ["product_name"])
+    cells = members.groupBy("year", "product_name").agg(F.sum("s").alias("product_sales"))
+    cands = members.where("matched").select("year", "member", F.col("s").alias("product_sales"))
     total = star.products.select(F.count(F.lit(1))).scalar()
     ranked = rank_against(cells, cands, ["year"], "product_sales", total, "product_sales_rank")
     return ranked.select("year", "product_name", "product_sales", "product_sales_rank")
 
 
+def _region_members(star: Star) -> DataFrame:
+    return _per_member(_year_lines(star), "delivery_region_index", star.regions, "index",
+                       ["city", island(F.col("latitude")).alias("island")])
+
+
 @money_query
 def city_sales_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank cities by yearly sales among all distinct cities; keep the top ten's sales."""
     star = Star.load(spark, root)
-    cells = (with_city(_year_lines(star), star.regions)
-             .groupBy("year", "city").agg(money_sum("total_revenue").alias("city_sales")))
+    cells = _region_members(star).groupBy("year", "city").agg(F.sum("s").alias("city_sales"))
     cities = star.regions.select("city").distinct()
     cands = cells.join(cities, cells["city"].eqNullSafe(cities["city"]), "left_semi")
     total = star.regions.select(distinct_count_with_blank(F.col("city"))).scalar()
@@ -61,10 +68,9 @@ def city_sales_rank(spark: SparkSession, root: str) -> DataFrame:
 def regional_sales_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank each city's yearly sales against single region rows; keep the top five's sales."""
     star = Star.load(spark, root)
-    lines = _year_lines(star)
-    cells = (with_city(lines, star.regions)
-             .groupBy("year", "city").agg(money_sum("total_revenue").alias("city_sales")))
-    cands = _region_candidates(lines, star.regions).withColumnRenamed("v", "city_sales")
+    members = _region_members(star)
+    cells = members.groupBy("year", "city").agg(F.sum("s").alias("city_sales"))
+    cands = members.where("matched").select("year", "member", F.col("s").alias("city_sales"))
     total = star.regions.select(F.count(F.lit(1))).scalar()
     ranked = rank_against(cells, cands, ["year"], "city_sales", total, "regional_sales_rank")
     return ranked.select("year", "city", "city_sales", "regional_sales_rank",
@@ -75,14 +81,10 @@ def regional_sales_rank(spark: SparkSession, root: str) -> DataFrame:
 def regional_rank_selected(spark: SparkSession, root: str) -> DataFrame:
     """Rank cities against region rows within the North island selection only."""
     star = Star.load(spark, root)
-    selected = star.regions.where(island(F.col("latitude")) == "North")
-    lines = _year_lines(star)
-    sel_lines = lines.join(selected.select(F.col("index").alias("delivery_region_index"), "city"),
-                           "delivery_region_index", "inner")
-    cells = sel_lines.groupBy("year", "city").agg(money_sum("total_revenue").alias("city_sales"))
-    cands = (sel_lines.groupBy("year", "delivery_region_index")
-             .agg(money_sum("total_revenue").alias("city_sales")))
-    total = selected.select(F.count(F.lit(1))).scalar()
+    members = _region_members(star).where(F.col("matched") & (F.col("island") == "North"))
+    cells = members.groupBy("year", "city").agg(F.sum("s").alias("city_sales"))
+    cands = members.select("year", "member", F.col("s").alias("city_sales"))
+    total = star.regions.where(island(F.col("latitude")) == "North").select(F.count(F.lit(1))).scalar()
     ranked = rank_against(cells, cands, ["year"], "city_sales", total, "regional_rank_selected")
     return ranked.select("year", "city", "city_sales", "regional_rank_selected")
 
@@ -91,14 +93,14 @@ def regional_rank_selected(spark: SparkSession, root: str) -> DataFrame:
 def top_region_sales(spark: SparkSession, root: str) -> DataFrame:
     """Yearly sales of the five best region rows (ties included) and of all others."""
     star = Star.load(spark, root)
-    lines = _year_lines(star)
-    cands = _region_candidates(lines, star.regions)
+    members = _region_members(star)
+    cands = members.where("matched").select("year", "member", F.col("s").alias("v"))
     total = star.regions.select(F.count(F.lit(1))).scalar()
     ranked = rank_against(cands, cands, ["year"], "v", total, "r")
     split = ranked.groupBy("year").agg(
         F.sum(F.when(F.col("r") <= 5, F.col("v"))).alias("top_city_sales"),
         F.sum(F.when(F.col("r") > 5, F.col("v"))).alias("other_regions"))
-    years = lines.groupBy("year").agg(money_sum("total_revenue").alias("total_sales"))
+    years = members.groupBy("year").agg(F.sum("s").alias("total_sales"))
     joined = years.join(split, years["year"].eqNullSafe(split["year"]), "left")
     return joined.select(years["year"], "total_sales", "top_city_sales", "other_regions")
 

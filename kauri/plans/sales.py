@@ -83,37 +83,41 @@ def last_sale_by_customer(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@money_query
 def member_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct customers, products and cities overall and among those with sales, per year."""
+    """Distinct customers, products and cities overall and among those with sales, per year.
+
+    One scan of the lines yields the distinct (year, dimension, key) triples;
+    a single lookup against the three dimensions stacked together and one
+    aggregate per year then count the referenced names. Null keys are kept so
+    that every year with lines has a row.
+    """
     star = Star.load(spark, root)
-    lines = star.lines.select(_year(), "customer_name_index", "product_description_index",
-                              "delivery_region_index")
-    years = lines.select("year").distinct()
-
-    def with_sales(key: str, dim: DataFrame, dim_key: str, name: str, alias: str) -> DataFrame:
-        referenced = lines.select("year", F.col(key).alias(dim_key)).distinct()
-        return (referenced.join(dim.select(dim_key, name), dim_key, "inner")
-                .groupBy("year").agg(distinct_count_with_blank(F.col(name)).alias(alias)))
-
-    totals = [
-        star.customers.select(distinct_count_with_blank(F.col("customer_names")).alias("total_customers")),
-        star.products.select(distinct_count_with_blank(F.col("product_name")).alias("total_products")),
-        star.regions.select(distinct_count_with_blank(F.col("city")).alias("total_countries")),
-    ]
-    out = years
-    for total in totals:
-        out = out.withColumn(total.columns[0], total.scalar())
-    for key, dim, dim_key, name, alias in [
-        ("customer_name_index", star.customers, "customer_index", "customer_names", "customers_with_sales"),
-        ("product_description_index", star.products, "product_index", "product_name", "products_with_sales"),
-        ("delivery_region_index", star.regions, "index", "city", "countries_with_sales"),
-    ]:
-        part = with_sales(key, dim, dim_key, name, alias).withColumnRenamed("year", "_y")
-        out = (out.join(part, out["year"].eqNullSafe(part["_y"]), "left").drop("_y")
-               .withColumn(alias, F.coalesce(F.col(alias), F.lit(0)).cast("bigint")))
-    return out.select("year", "total_customers", "total_products", "total_countries",
-                      "customers_with_sales", "products_with_sales", "countries_with_sales")
+    keys = star.lines.select(_year(), F.expr(
+        "stack(3, 'customers', customer_name_index, 'products', product_description_index, "
+        "'regions', delivery_region_index) AS (kind, key)")).distinct()
+    names = (star.customers.select(F.lit("customers").alias("kind"), F.col("customer_index").alias("key"),
+                                   F.col("customer_names").alias("name"))
+             .unionByName(star.products.select(F.lit("products").alias("kind"), F.col("product_index").alias("key"),
+                                               F.col("product_name").alias("name")))
+             .unionByName(star.regions.select(F.lit("regions").alias("kind"), F.col("index").alias("key"),
+                                              F.col("city").alias("name")))
+             .withColumn("matched", F.lit(True)))
+    joined = keys.join(names, ["kind", "key"], "left")
+
+    def with_sales(kind: str) -> Column:
+        return F.count_distinct(F.when((F.col("kind") == kind) & F.col("matched"), F.struct("name")))
+
+    counts = joined.groupBy("year").agg(
+        with_sales("customers").alias("customers_with_sales"),
+        with_sales("products").alias("products_with_sales"),
+        with_sales("regions").alias("countries_with_sales"))
+    totals = {
+        "total_customers": star.customers.select(distinct_count_with_blank(F.col("customer_names"))).scalar(),
+        "total_products": star.products.select(distinct_count_with_blank(F.col("product_name"))).scalar(),
+        "total_countries": star.regions.select(distinct_count_with_blank(F.col("city"))).scalar(),
+    }
+    return counts.select("year", *[v.alias(k) for k, v in totals.items()],
+                         "customers_with_sales", "products_with_sales", "countries_with_sales")
 
 
 @money_query
