@@ -336,20 +336,23 @@ def padded_calendar(spark: SparkSession, root: str) -> DataFrame:
 def date_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales, transactions and active customers from year down to day, with totals.
 
-    Sums roll up from daily sums. Distinct customers cannot be summed, so they
-    roll up from the distinct (day, customer name) pairs, which are far fewer
-    than the lines; neither rollup expands the fact lines themselves.
+    The lines are read once and summed per (day, customer index). Sums roll up
+    from daily sums; distinct customers cannot be summed, so they roll up from
+    the distinct (day, customer name) pairs. Neither rollup expands the fact
+    lines themselves.
     """
     star = Star.load(spark, root)
-    lines = star.lines.select("order_date", "customer_name_index", "total_revenue")
     keys = [F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
             F.month("order_date").alias("month"), F.dayofmonth("order_date").alias("day")]
-    daily = lines.groupBy(*keys).agg(money_sum("total_revenue").alias("s"), F.count(F.lit(1)).alias("n"))
+    per_customer_day = star.lines.groupBy(*keys, "customer_name_index").agg(
+        money_sum("total_revenue").alias("s"), F.count(F.lit(1)).alias("n"))
+    daily = per_customer_day.groupBy("year", "quarter", "month", "day").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"))
     sums = daily.rollup("year", "quarter", "month", "day").agg(
         F.sum("s").alias("total_sales"), F.sum("n").alias("total_transactions"),
         F.grouping_id().alias("gid"))
     names = star.customers.select(F.col("customer_index").alias("customer_name_index"), "customer_names")
-    pairs = (lines.select(*keys, "customer_name_index").distinct()
+    pairs = (per_customer_day.select("year", "quarter", "month", "day", "customer_name_index")
              .join(names, "customer_name_index", "inner")
              .select("year", "quarter", "month", "day", F.struct(F.col("customer_names").alias("v")).alias("c"))
              .distinct())
