@@ -26,8 +26,3 @@ def safe_divide(n: Column, d: Column, alt: float = 0.0) -> Column:
 def ratio_minus_one(n: Column, d: Column) -> Column:
     """``DIVIDE(n, d, 0) - 1``: -1 whenever either side is blank or ``d`` is 0."""
     return F.coalesce(F.try_divide(n.cast("double"), d.cast("double")), F.lit(0.0)) - 1
-
-
-def sum_or_null(c: Column) -> Column:
-    """Sum skipping nulls; null when nothing is summed (Spark's default)."""
-    return F.sum(c)

@@ -55,10 +55,6 @@ def month_of_file(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"([A-Za-z]+) [0-9]{4}\.csv$", 1)
 
 
-def folder_of_file(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, r"^(.*)/[^/]*$", 1)
-
-
 def _has_header(month: Column) -> Column:
     return ~F.lower(month).isin(*[m.lower() for m, (h, _) in MONTH_LAYOUTS.items() if not h])
 
@@ -118,7 +114,8 @@ def _table_name(file_name: Column) -> Column:
     return F.lower(F.regexp_replace(base, r"[^A-Za-z0-9]+", "_"))
 
 
-def _typed(field: Column, kind: str, month: str) -> Column:
+def _typed(field: Column, kind: str) -> Column:
+    """A field cast to its declared type: dates are yyyy-MM-dd, numbers may carry thousands commas."""
     if kind == "date":
         return parse_iso_date(field)
     if kind == "bigint":
@@ -143,7 +140,7 @@ def ingest_monthly_files(spark: SparkSession, root: str) -> DataFrame:
     for month, (_, columns) in MONTH_LAYOUTS.items():
         typed = parsed.where(F.initcap("month") == month).select(
             "table_name", "file_name", "line_number",
-            *[_typed(_field(i), kind, month).alias(name) for i, (name, kind) in enumerate(columns)])
+            *[_typed(_field(i), kind).alias(name) for i, (name, kind) in enumerate(columns)])
         (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("table_name").parquet(f"{out_root}/{month.lower()}"))
     headers = (lines.where(F.col("line_number") == 1)

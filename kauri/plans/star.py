@@ -190,7 +190,7 @@ def finish_kpis(agg: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the typed lines, the common first step of
 # the sales oracles below and in the other plan modules. It restates the
-# contract of ``refine(land_raw(...))`` independently of the Spark code.
+# rules of ``refine(land_raw(...))`` independently of the Spark code.
 TYPED_LINES_SQL = r"""
 typed AS (
   SELECT
