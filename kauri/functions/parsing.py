@@ -26,12 +26,14 @@ def parse_integer(c: Column | str) -> Column:
     """Integer text to bigint, rounding decimal text half to even.
 
     Surrounding white space is ignored; ``2.5`` gives 2 and ``3.5`` gives 4;
-    anything else, empty text included, gives null.
+    anything else, empty text and a leading plus sign included, gives null.
+    Whole numbers take the plain cast; only text the cast rejects is matched
+    against the decimal pattern.
     """
     t = F.trim(_col(c))
-    as_decimal = t.try_cast("decimal(38,10)")
-    return (F.when(t.rlike(WHOLE_NUMBER), t.try_cast("bigint"))
-            .when(t.rlike(POINT_DECIMAL), F.bround(as_decimal, 0).try_cast("bigint")))
+    whole = F.when(~t.startswith("+"), t.try_cast("bigint"))
+    decimal = F.when(t.rlike(POINT_DECIMAL), F.bround(t.try_cast("decimal(38,10)"), 0).try_cast("bigint"))
+    return F.coalesce(whole, decimal)
 
 
 def parse_german_number(c: Column | str) -> Column:
