@@ -84,3 +84,36 @@ def test_moving_averages_agree_between_the_two_forms(spark, star):
     assert all(r["moving_average"] == r["moving_average_2"] for r in out)
     december = [r for r in out if r["month"] == 12][0]
     assert december["sales_ytd"] == pytest.approx(sum(r["total_sales"] or 0 for r in out))
+
+
+def test_monthly_time_measures_match_the_comparison_queries(spark, star, small_root):
+    from kauri.plans import time_intel
+
+    req = M.Request(measures=["total_sales", "sales_ly", "profits_ly", "pct_change_ly", "sales_ytd", "sales_ytd_ly",
+                              "pct_change_lytd"], by=["year", "month"])
+    got = {(r["year"], r["month"]): r for r in M.evaluate(spark, star, req).collect()}
+    yoy = rows(time_intel.year_over_year_monthly(spark, small_root), ["year", "month_of_year"])
+    ytd = rows(time_intel.ytd_comparison_monthly(spark, small_root), ["year", "month_of_year"])
+    assert set(yoy) <= set(got)
+    for k, w in yoy.items():
+        for m in ["sales_ly", "profits_ly", "pct_change_ly"]:
+            assert close(got[k][m], w[m]), (k, m, got[k][m], w[m])
+        for m in ["sales_ytd", "sales_ytd_ly", "pct_change_lytd"]:
+            assert close(got[k][m], ytd[k][m]), (k, m, got[k][m], ytd[k][m])
+
+
+def test_daily_running_totals_match_the_dedicated_query(spark, star, small_root):
+    from kauri.plans import time_intel
+
+    req = M.Request(measures=["cumulative_sales", "cumulative_sales_selected"], by=["date", "city"],
+                    filters={"year": [2019]})
+    got = rows(M.evaluate(spark, star, req), ["city", "date"])
+    want = rows(time_intel.cumulative_sales_daily(spark, small_root), ["city", "date"])
+    assert set(got) <= set(want)
+    for k, w in want.items():
+        if k not in got:
+            # A cell whose measures are all blank is not returned by the evaluator.
+            assert w["cumulative_sales"] is None and w["cumulative_sales_selected"] is None
+            continue
+        assert close(got[k]["cumulative_sales"], w["cumulative_sales"]), (k, got[k], w)
+        assert close(got[k]["cumulative_sales_selected"], w["cumulative_sales_selected"]), (k, got[k], w)
