@@ -117,3 +117,23 @@ def test_daily_running_totals_match_the_dedicated_query(spark, star, small_root)
             continue
         assert close(got[k]["cumulative_sales"], w["cumulative_sales"]), (k, got[k], w)
         assert close(got[k]["cumulative_sales_selected"], w["cumulative_sales_selected"]), (k, got[k], w)
+
+
+def test_moving_averages_and_selected_ranks_match_the_dedicated_queries(spark, star, small_root):
+    from kauri.plans import time_intel
+
+    req = M.Request(measures=["moving_average", "moving_average_no_zero"], by=["date"])
+    got = rows(M.evaluate(spark, star, req), ["date"])
+    want = rows(time_intel.moving_averages_daily(spark, small_root), ["date"])
+    for k, w in want.items():
+        if k in got:
+            assert close(got[k]["moving_average"], w["moving_average"]), (k, got[k], w)
+            assert close(got[k]["moving_average_no_zero"], w["moving_average_no_zero"]), (k, got[k], w)
+        else:
+            assert w["moving_average"] is None and w["moving_average_no_zero"] is None
+    req = M.Request(measures=["total_sales", "regional_rank_selected"], by=["year", "city"],
+                    filters={"island": ["North"]})
+    got = rows(M.evaluate(spark, star, req), ["year", "city"])
+    want = rows(ranking.regional_rank_selected(spark, small_root), ["year", "city"])
+    assert set(got) == set(want)
+    assert all(got[k]["regional_rank_selected"] == w["regional_rank_selected"] for k, w in want.items())
