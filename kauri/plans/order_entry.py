@@ -248,7 +248,7 @@ def assign_order_ids(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     numbers = (read_table(spark, root, "sales_orders").select("order_number")
                .where(F.col("order_number").isNotNull()).distinct())
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     ranged = numbers.repartitionByRange(n_parts, "order_number").withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(W.partitionBy("_part").orderBy("order_number"))).checkpoint()
