@@ -129,12 +129,19 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _violation(check: str, rule) -> "F.Column":
-    return F.struct(F.lit(check).alias("check"), (F.lit(rule) if isinstance(rule, str) else rule).alias("rule"))
+def _violation(check: str, rule, detail=None) -> "F.Column":
+    """One broken rule: the check, the rule or key name, and the offending value if any."""
+    return F.struct(F.lit(check).alias("check"), (F.lit(rule) if isinstance(rule, str) else rule).alias("rule"),
+                    (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
 
 
 def _row_violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """The table with ``_violations``: (check, rule) of every rule, key and reference a row breaks."""
+    """The table with ``_violations``: every rule, key and reference a row breaks.
+
+    Each entry holds the check, the rule and, for keys and references, the
+    offending value, so that counts per duplicated key value come from the
+    flagged rows themselves.
+    """
     df = tables[name]
     found = [F.when(fails(F.expr(r.predicate)), _violation("check_order_rules", r.name))
              for r in CHECK_RULES.get(name, [])]
@@ -143,23 +150,26 @@ def _row_violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
                   for c in CUSTOMER_NOT_NULL]
         found += [F.when(F.char_length(F.col(c)) > n, _violation("check_customer_columns", f"max_length:{c}"))
                   for c, n in CUSTOMER_MAX_LENGTH.items()]
+    helper = []
     for cols in UNIQUE_KEYS.get(name, []):
         kcol = f"_key_{'_'.join(cols)}"
         df = df.withColumn(kcol, key_text(df, cols))
         dups = (df.groupBy(kcol).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
                 .select(kcol, F.lit(True).alias(f"_dup{kcol}")))
-        df = df.join(dups, kcol, "left").drop(kcol)
-        found.append(F.when(F.col(f"_dup{kcol}"), _violation("check_unique_keys", "+".join(cols))))
+        df = df.join(dups, kcol, "left")
+        helper += [kcol, f"_dup{kcol}"]
+        found.append(F.when(F.col(f"_dup{kcol}"), _violation("check_unique_keys", "+".join(cols), F.col(kcol))))
     for child, fk, parent, pk in FOREIGN_KEYS:
         if child != name:
             continue
         flag = f"_found_{fk}"
         keys = tables[parent].select(F.col(pk).alias(f"_pk_{fk}")).distinct().withColumn(flag, F.lit(True))
         df = df.join(keys, F.col(fk) == F.col(f"_pk_{fk}"), "left").drop(f"_pk_{fk}")
-        found.append(F.when(F.col(fk).isNotNull() & F.col(flag).isNull(), _violation("check_foreign_keys", fk)))
-    helper = [c for c in df.columns if c.startswith("_dup") or c.startswith("_found_")]
+        helper.append(flag)
+        found.append(F.when(F.col(fk).isNotNull() & F.col(flag).isNull(),
+                            _violation("check_foreign_keys", fk, F.col(fk))))
     violations = F.filter(F.array(*found), lambda x: x.isNotNull()) if found else \
-        F.array().cast("array<struct<check:string,rule:string>>")
+        F.array().cast("array<struct<check:string,rule:string,detail:string>>")
     return df.withColumn("_violations", violations).drop(*helper)
 
 
@@ -169,9 +179,10 @@ def validate_order_entry(spark: SparkSession, root: str) -> DataFrame:
     Each input table is scanned once: every row gets the list of rules, keys
     and references it breaks, and is written, in one pass, either to the
     quarantine or to the clean part of a new validated version, committed for
-    all five tables together. The error log (one row per violation) is
-    appended from the written rows. Returns the violation count per
-    (check, table, rule).
+    all five tables together. The error log (one row per violation) and the
+    returned counts per (check, table, rule) are read back from the written
+    rows; a duplicated key counts once per distinct key value, every other
+    rule once per row.
     """
     tables = _tables(spark, root)
     flagged = {name: _row_violations(tables, name).withColumn(
@@ -186,27 +197,27 @@ def validate_order_entry(spark: SparkSession, root: str) -> DataFrame:
         part = (df.where(F.col("state") == "quarantine")
                 .select(F.lit(name).alias("table_name"), F.col(ROW_ID[name]).cast("bigint").alias("row_id"),
                         F.explode("_violations").alias("v"))
-                .select("table_name", "row_id", "v.check", "v.rule"))
+                .select("table_name", "row_id", "v.check", "v.rule", "v.detail"))
         broken = part if broken is None else broken.unionByName(part)
 
     error_number = F.lit(None).cast("int")
     for check, number in ERROR_NUMBERS.items():
         error_number = F.when(F.col("check") == check, F.lit(number)).otherwise(error_number)
+    detail = F.when(F.col("detail").isNotNull(), F.concat(F.lit(" value "), F.col("detail"))).otherwise(F.lit(""))
     log = broken.select(
         F.localtimestamp().alias("error_time"), F.current_user().alias("user_name"),
         error_number.alias("error_number"), F.lit(16).alias("error_severity"), F.lit(1).alias("error_state"),
         F.col("check").alias("error_procedure"), F.lit(None).cast("int").alias("error_line"),
-        F.concat_ws(": ", "table_name", "rule", F.concat(F.lit("row "), F.col("row_id").cast("string")))
+        F.concat_ws(": ", "table_name", "rule", F.concat(F.lit("row "), F.col("row_id").cast("string"), detail))
         .alias("error_message"))
     log.write.mode("append").parquet(layer_path(spark, "order_entry", "error_log"))
 
-    per_row = (broken.where(F.col("check") != "check_unique_keys")
-               .groupBy("check", "table_name", "rule").agg(F.count(F.lit(1)).alias("violations")))
-    key_values = (check_unique_keys(spark, root).groupBy("table_name", "key_name")
-                  .agg(F.count(F.lit(1)).alias("violations"))
-                  .select(F.lit("check_unique_keys").alias("check"), "table_name",
-                          F.col("key_name").alias("rule"), "violations"))
-    return per_row.unionByName(key_values)
+    unique = F.col("check") == "check_unique_keys"
+    per_row = broken.where(~unique).groupBy("check", "table_name", "rule").agg(
+        F.count(F.lit(1)).alias("violations"))
+    per_value = broken.where(unique).groupBy("check", "table_name", "rule").agg(
+        F.count_distinct(F.struct("detail")).alias("violations"))
+    return per_row.unionByName(per_value)
 
 
 def clean_order_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

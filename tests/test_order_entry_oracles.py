@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from kauri.plans import order_entry, warehouse
@@ -32,3 +34,26 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql, key):
     root = request.getfixturevalue(which)
     assert_same_rows(query(spark, root), sql, root, key)
+
+
+def test_validation_counts_match_the_individual_checks(spark, medium_root):
+    from pyspark.sql import functions as F
+
+    got = {(r["check"], r["table_name"], r["rule"]): r["violations"]
+           for r in order_entry.validate_order_entry(spark, medium_root).collect()}
+    want = {}
+    for r in order_entry.check_order_rules(spark, medium_root).groupBy("table_name", "rule").count().collect():
+        want[("check_order_rules", r["table_name"], r["rule"])] = r["count"]
+    for r in order_entry.check_customer_columns(spark, medium_root).collect():
+        want[("check_customer_columns", "order_customers", f"{r['rule']}:{r['column_name']}")] = r["violations"]
+    for r in order_entry.check_unique_keys(spark, medium_root).groupBy("table_name", "key_name").count().collect():
+        want[("check_unique_keys", r["table_name"], r["key_name"])] = r["count"]
+    refs = order_entry.check_foreign_keys(spark, medium_root).groupBy("child_table", "fk_column").count()
+    for r in refs.collect():
+        want[("check_foreign_keys", r["child_table"], r["fk_column"])] = r["count"]
+    assert got == want
+    clean = order_entry.clean_order_tables(spark, medium_root)
+    quarantined = spark.read.parquet(os.path.join(medium_root, "order_headers.parquet")).count() - \
+        clean["order_headers"].count()
+    bad_headers = order_entry.check_order_rules(spark, medium_root).where(F.col("table_name") == "order_headers")
+    assert quarantined >= bad_headers.select("row_id", "rowguid").distinct().count()
