@@ -79,12 +79,14 @@ def _read_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "monthly_lines"))
 
 
-def external_monthly_view(spark: SparkSession, root: str, view: str = "monthly_raw_fields") -> DataFrame:
+def external_monthly_view(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
     """Expose the landed monthly files in place as a view of raw text fields.
 
     The view is a query over the files themselves; nothing is copied, so a
-    reader always sees the files as they are now.
+    reader always sees the files as they are now. Without a name, the view is
+    named after the source folder, so views of different folders coexist.
     """
+    view = view or f"monthly_raw_fields_{source_key(root)}"
     fields = data_lines(_read_lines(spark, root)).select(
         "file_name", "line_number", *[_field(i).alias(f"f{i + 1}") for i in range(4)])
     fields.createOrReplaceTempView(view)
