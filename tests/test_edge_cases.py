@@ -246,3 +246,24 @@ def test_year_to_date_last_year_stops_at_the_twenty_eighth(spark):
     assert rows[(2021, 2)]["sales_ytd_ly"] == 1.0
     assert rows[(2021, 3)]["sales_ytd_ly"] == 6.0
     assert rows[(2020, 2)]["sales_ytd"] == 6.0
+
+
+def test_file_listing_external_views_and_bound_parameters(spark):
+    from kauri.sources.files import list_files, parameterized_query, register_external_csv, single_file
+
+    root = tempfile.mkdtemp(prefix="kauri-files-")
+    for folder, name, body in [("a", "January 2019.csv", "Date,Units\n2019-01-02,5\n"),
+                               ("b", "January 2019.csv", "Date,Units\n2019-01-03,7\n")]:
+        os.makedirs(os.path.join(root, folder))
+        with open(os.path.join(root, folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    listing = list_files(spark, root)
+    assert listing.count() == 2
+    path = single_file(list_files(spark, root, folder="a", name="January 2019.csv"))
+    assert path.endswith("/a/January 2019.csv")
+    with pytest.raises(FileNotFoundError):
+        single_file(list_files(spark, root, name="January 2019.csv"))
+    view = register_external_csv(spark, "january_files_b", os.path.join(root, "b"))
+    assert [(r["Date"], r["Units"]) for r in view.collect()] == [("2019-01-03", "7")]
+    row = parameterized_query(spark, "SELECT :a AS a, :b AS b", {"a": 1, "b": 2}).first()
+    assert (row["a"], row["b"]) == (1, 2)
