@@ -44,8 +44,14 @@ def read_sales_file(spark: SparkSession, path: str, null_value: str | None = Non
     return read_delimited(spark, path, SALES_FILE_SCHEMA, sep=";", null_value=null_value)
 
 
-def land_sales_file(spark: SparkSession, path: str, target: str, null_value: str | None = None) -> DataFrame:
-    """Land a sales order file into the raw layer at ``target``, replacing it; returns the table."""
+def land_sales_file(spark: SparkSession, path: str, source: str, null_value: str | None = None) -> DataFrame:
+    """Land a sales order file into the raw layer of ``source``, replacing that table; returns it.
+
+    The raw table lives in the lake under a folder keyed by ``source`` (the
+    landing location the file came from), so only the lake's own table is
+    ever replaced.
+    """
+    target = layer_path(spark, f"raw/{source_key(source)}", "sales_orders_from_file")
     replace_table(land_raw(read_sales_file(spark, path, null_value)), target)
     return spark.read.parquet(target)
 
