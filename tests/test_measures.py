@@ -137,3 +137,11 @@ def test_moving_averages_and_selected_ranks_match_the_dedicated_queries(spark, s
     want = rows(ranking.regional_rank_selected(spark, small_root), ["year", "city"])
     assert set(got) == set(want)
     assert all(got[k]["regional_rank_selected"] == w["regional_rank_selected"] for k, w in want.items())
+
+
+def test_every_measure_has_exactly_one_scope():
+    groups = [M.BASE, M.MEMBERS, M.LIFETIME, M.SHARES, M.TIME, M.RANKS]
+    names = [m for g in groups for m in g]
+    assert sorted(names) == sorted(M.ALL_MEASURES) and len(names) == len(set(names)) == 42
+    with pytest.raises(ValueError):
+        M.Request(measures=["total_sales", "no_such_measure"], by=["year"])
