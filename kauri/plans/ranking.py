@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kauri.operators.ranking import rank_against
 from kauri.plans.sales import distinct_count_with_blank, island
 from kauri.plans.star import TYPED_LINES_SQL, Star, money_query, money_sum
+from kauri.session import checkpoint_root
 
 
 def _year_lines(star: Star) -> DataFrame:
@@ -23,12 +24,15 @@ def _per_member(lines: DataFrame, key: str, dim: DataFrame, dim_key: str, attrs:
     """Sales per (year, member key) from one scan, with the member's attributes looked up.
 
     ``matched`` tells whether the key names a dimension row. Cells of any
-    coarser grain, and the candidates, are all built from these sums, so the
-    fact lines are read once per query.
+    coarser grain, and the candidates, are all built from these sums. The
+    sums (years times members, dimension-sized) are checkpointed, so the fact
+    lines are read exactly once per query however many branches use them.
     """
     sums = lines.groupBy("year", F.col(key).alias("member")).agg(money_sum("total_revenue").alias("s"))
     lookup = dim.select(F.col(dim_key).alias("member"), *attrs).withColumn("matched", F.lit(True))
-    return sums.join(lookup, "member", "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
+    members = sums.join(lookup, "member", "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
+    checkpoint_root(lines.sparkSession)
+    return members.checkpoint(eager=True)
 
 
 @money_query
