@@ -27,7 +27,7 @@ PARTS = r" ?\P{White_Space}++|\p{White_Space}+(?!\P{White_Space})|\p{White_Space
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: Parts whose ids a task remembers; the memory starts anew when it is full.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
