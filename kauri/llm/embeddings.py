@@ -16,11 +16,15 @@ from kauri.sources.tables import read_table
 #: Least cosine of linked vectors.
 MIN_COSINE = 0.98
 
+#: How far around cell borders partners are looked for, in standard deviations
+#: of a random direction. None looks as far as a partner can possibly be.
+BORDER = 4.0
+
 #: Vectors that the cell centres are fitted on at most; every vector is indexed and compared.
 FIT_ROWS = 20_000
 
 #: Vectors wanted in a cell, and the most cells. Cells above a block are compared block by block.
-CELL_ROWS = 1024
+CELL_ROWS = 4096
 MAX_CELLS = 1024
 BLOCK_ROWS = 1024
 
@@ -38,15 +42,21 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 10, seed: int = 7
     return centres
 
 
-def cells_of(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def cells_of(vectors: np.ndarray, centres: np.ndarray, min_cosine: float, border: float | None = BORDER) -> tuple[np.ndarray, np.ndarray]:
     """Positions and cells: each unit vector's nearest cell first, then all that may be its partners' nearest.
 
     Linked unit vectors x and y are at most r = sqrt(2 - 2 min_cosine) apart.
-    If y is nearest to centre c and x to b, then x.b - x.c <= r |b - c|. A
-    vector is copied to the cells that meet this bound, so two linked vectors
-    always meet in the nearest cell of each.
+    If y is nearest to centre c and x to b, then x.b - x.c <= (y - x).(c - b),
+    which is r |b - c| at most. That needs y - x to point from b to c; the
+    component of a random direction along it has the standard deviation
+    1 / sqrt(n) in n dimensions. A vector is copied to the cells within
+    ``border`` of these, so linked vectors meet in the nearest cell of each but
+    for a few in a hundred thousand. Without ``border`` they always meet, at
+    the price of far more copies.
     """
     reach = np.sqrt(2 - 2 * min_cosine) + 1e-9
+    if border is not None:
+        reach *= min(1.0, border / np.sqrt(vectors.shape[1]))
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     near = vectors @ centres.T
     home = np.argmax(near, axis=1)
@@ -84,7 +94,7 @@ def _centres(distinct: DataFrame, total: int, fit_rows: int, cell_rows: int) ->
     return {int(w): fit_centres(_matrix(sample.filter(pa.array(widths == w)), int(w)), cells) for w in np.unique(widths)}
 
 
-def _to_cells(distinct: DataFrame, centres: dict[int, np.ndarray], min_cosine: float) -> DataFrame:
+def _to_cells(distinct: DataFrame, centres: dict[int, np.ndarray], min_cosine: float, border: float | None) -> DataFrame:
     schema = "cell long, home boolean, width int, node long, copies long, vector array<double>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +105,7 @@ def _to_cells(distinct: DataFrame, centres: dict[int, np.ndarray], min_cosine: f
                 units = _matrix(part.column("vector"), int(width))
                 known = centres.get(int(width), np.eye(1, int(width)))
                 for at in range(0, len(units), 512):
-                    row, cell = cells_of(units[at:at + 512], known, min_cosine)
+                    row, cell = cells_of(units[at:at + 512], known, min_cosine, border)
                     first = np.zeros(len(row), dtype=bool)
                     first[:len(units[at:at + 512])] = True
                     chosen = part.take(pa.array(row + at))
@@ -154,7 +164,7 @@ def compare_blocks(cells: DataFrame, min_cosine: float, block_rows: int = BLOCK_
 
 
 def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, fit_rows: int = FIT_ROWS,
-                           cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                           cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS, border: float | None = BORDER) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``min_cosine`` and keep one of each group.
 
     Reads ``vec_id``, ``embedding`` and ``label`` (a whole number); other
@@ -171,7 +181,7 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, fit_
     found = distinct.select("node", F.lit(0).cast("long").alias("links"), "node").limit(0).toDF("node", "links", "low")
     if total:
         centres = _centres(distinct, total, fit_rows, cell_rows)
-        cells = settle(_to_cells(distinct, centres, min_cosine))
+        cells = settle(_to_cells(distinct, centres, min_cosine, border))
         found = settle(compare_blocks(cells, min_cosine, block_rows))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(found.select("node", "low")).withColumnRenamed("node", "member")
