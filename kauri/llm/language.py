@@ -52,13 +52,12 @@ def features(text: str) -> np.ndarray:
 
 def fit_svm(rows: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, rounds: int = 300) -> np.ndarray:
     """Weights and bias of a linear support vector machine with squared hinge loss; classes weigh the same."""
-    x = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
-    weights = ahead = np.zeros(x.shape[1], dtype=np.float32)
+    weights = ahead = np.zeros(rows.shape[1] + 1, dtype=np.float32)
     for step in range(rounds):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        slope = penalty * ahead - 2 * (x.T @ (share * y * slack))
+        pull = share * y * np.maximum(0, 1 - y * (rows @ ahead[:-1] + ahead[-1]))
+        slope = penalty * ahead - 2 * np.append(pull @ rows, pull.sum())
         following = ahead - 0.25 * slope
         ahead = following + step / (step + 3) * (following - weights)
         weights = following
@@ -119,15 +118,16 @@ def fit_languages(docs: DataFrame, learn: Column, fit_rows: int = FIT_ROWS) -> L
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(text.as_py()).tobytes() for text in batch.column("text")]
+            rows = [features(text.as_py()).astype(np.float16).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "vector"])
 
     sample = (labelled.where(draw < F.element_at(share, F.col("lang"))).select("lang", "text")
               .mapInArrow(run, "lang string, vector binary").toArrow())
     languages = np.array(sample.column("lang").to_pylist(), dtype=object)
-    rows = np.frombuffer(b"".join(sample.column("vector").to_pylist()), dtype=np.float32).reshape(-1, WIDTH)
-    order = np.lexsort((rows[:, 0], rows[:, 1], languages))
-    languages, rows = languages[order], rows[order]
+    rows = np.empty((len(languages), WIDTH), dtype=np.float32)
+    for i, vector in enumerate(sample.column("vector")):
+        rows[i] = np.frombuffer(vector.as_buffer(), dtype=np.float16)
+    del sample
     families = _families(sorted(set(languages)))
     model = LanguageModel(families, np.stack([fit_svm(rows, np.isin(languages, names)) for names in families.values()]))
     for names in families.values():
