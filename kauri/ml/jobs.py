@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType
 from kauri.ml import prepare
 from kauri.ml.search import (load_model, register_model, search, trials_frame, write_predictions)
 from kauri.plans.star import SALES_COLUMNS, TYPED_LINES_SQL, typed_lines
-from kauri.sources.lake import layer_path, source_key
+from kauri.sources.lake import layer_path, read_if_present, source_key
 
 CHANNEL_MODEL = "sales.channel_classifier"
 REVENUE_MODEL = "sales.revenue_regressor"
@@ -146,11 +146,8 @@ def model_trial_results(spark: SparkSession, root: str) -> DataFrame:
     """Trials of the latest channel model search for this source, running one if none exists."""
     name = _model_name(CHANNEL_MODEL, root)
     path = layer_path(spark, "models", "_trials")
-    try:
-        trials = spark.read.parquet(path).where(F.col("model_name") == name)
-        latest = trials.agg(F.max(F.col("version").cast("int"))).first()[0]
-    except Exception:
-        latest = None
+    known = read_if_present(spark, path)
+    latest = None if known is None else known.where(F.col("model_name") == name).agg(F.max(F.col("version").cast("int"))).first()[0]
     if latest is None:
         _, _, version, _ = _run_search(spark, root, "channel", "classification", CHANNEL_MODEL)
         latest = int(version)
@@ -163,7 +160,7 @@ def batch_predict_channel(spark: SparkSession, root: str) -> DataFrame:
     name = _model_name(CHANNEL_MODEL, root)
     try:
         model = load_model(spark, name)
-    except Exception:
+    except LookupError:
         _run_search(spark, root, "channel", "classification", CHANNEL_MODEL)
         model = load_model(spark, name)
     lines = prepare.materialized_lines(spark, root).where(F.col("channel").isNotNull())

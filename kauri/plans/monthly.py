@@ -112,8 +112,9 @@ def _check_months(files: list[str]) -> None:
 
 
 def _table_name(file_name: Column) -> Column:
+    """A readable name ending in a digest of the file name, since different names can read alike."""
     base = F.regexp_replace(file_name, r"\.csv$", "")
-    return F.lower(F.regexp_replace(base, r"[^A-Za-z0-9]+", "_"))
+    return F.concat_ws("_", F.lower(F.regexp_replace(base, r"[^A-Za-z0-9]+", "_")), F.substring(F.sha2(file_name, 256), 1, 16))
 
 
 def _typed(field: Column, kind: str) -> Column:

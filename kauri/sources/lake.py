@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,16 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is there yet. Any other failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def sanitize_table_name(name: str) -> str:
     """Dots in a table name become underscores."""
     return name.replace(".", "_")
@@ -64,9 +75,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The most recently committed version under ``root``, or None before the first commit."""
-    try:
-        commits = spark.read.parquet(_commits_path(root))
-    except Exception:
+    commits = read_if_present(spark, _commits_path(root))
+    if commits is None:
         return None
     row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
     return None if row is None else row["version"]

@@ -15,20 +15,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has task slots.
-
-    A large table is read in many splits already and passes through
-    untouched; a small table stored as one file or row group would otherwise
-    put all of its per-row parsing on a single core. The round-robin
-    repartition only ever moves such small inputs.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def register_views(spark: SparkSession, root: str, names: list[str]) -> None:
     """Expose tables as temporary views so that SQL text can name them."""
     for name in names:

@@ -1,32 +1,26 @@
 """Machine event counts kept current by Structured Streaming.
 
-Each stream reads the event table's files as they land, checkpoints its
-progress and state under the session's checkpoint folder, and writes every
-micro-batch's updated groups to a sink folder in a partition named after the
-batch id. Replaying a batch after a failure overwrites that batch's partition,
-so the sink never double-counts; the current result is the newest row per key.
-A stopped stream resumes from its checkpoint and reads only unseen files.
-
-Arrival time only moves forward in the event table, so watermarks on it bound
-the streaming state: an hour's counter, or an event id remembered for
-de-duplication, is dropped once arrivals are well past it.
+Each stream reads the event table's files as they land, in any order, and
+writes what every micro-batch adds to a sink folder in a partition named after
+the batch id. Reading the result adds the batches up. No state is kept and no
+watermark set, so no event is ever too late. Replaying a batch after a failure
+overwrites that batch's partition, so nothing counts twice. A stopped stream
+resumes from its checkpoint and reads only unseen files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-from pyspark.sql.window import Window as W
 
 from kauri.plans.events import utc_hour
 from kauri.session import checkpoint_root
-from kauri.sources.lake import layer_path, source_key
+from kauri.sources.lake import layer_path, read_if_present, source_key
 from kauri.sources.tables import table_path
 
-ARRIVAL_DELAY = "1 hour"
-
 
 def event_stream(spark: SparkSession, root: str, table: str = "machine_events") -> DataFrame:
     """The event table read as a stream of its files, in the order they land."""
@@ -40,31 +34,24 @@ def event_stream(spark: SparkSession, root: str, table: str = "machine_events")
     return reader.option("pathGlobFilter", name).parquet(path.rstrip("/").rsplit("/", 1)[0])
 
 
-def _batch_writer(sink: str):
+def run_until_caught_up(events: DataFrame, summarize: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
+                        name: str) -> StreamingQuery:
+    """Write ``summarize`` of each micro-batch of all files available, then stop; progress survives in ``checkpoint``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (summarize(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(sink))
-    return write
-
 
-def run_until_caught_up(updates: DataFrame, sink: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Process every available file, then stop; progress survives in ``checkpoint``."""
-    query = (updates.writeStream.outputMode("update").foreachBatch(_batch_writer(sink))
-             .option("checkpointLocation", checkpoint).queryName(name)
+    query = (events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).queryName(name)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
-def newest_rows(spark: SparkSession, sink: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The newest row per key across all batches written to ``sink``."""
-    try:
-        rows = spark.read.parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    w = W.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").select(*schema.fieldNames())
+def written_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """What all batches have written to ``sink``; no rows before the first batch."""
+    rows = read_if_present(spark, sink)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def _locations(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
@@ -74,52 +61,32 @@ def _locations(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
 
 def hourly_ingestion_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly arrival counts kept current as machine events land, every delivery counted."""
-    sink, checkpoint = _locations(spark, "hourly_ingestion_counts", root)
-    counts = (event_stream(spark, root).select("ingestion_time")
-              .withWatermark("ingestion_time", ARRIVAL_DELAY)
-              .groupBy(F.window("ingestion_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("ingestion_count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "ingestion_count"))
-    run_until_caught_up(counts, sink, checkpoint, f"hourly_ingestion_counts_{source_key(root)}")
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "window_start", "type": "timestamp", "nullable": True, "metadata": {}},
-        {"name": "window_end", "type": "timestamp", "nullable": True, "metadata": {}},
-        {"name": "ingestion_count", "type": "long", "nullable": False, "metadata": {}}]})
-    return newest_rows(spark, sink, ["window_start"], schema)
+    sink, checkpoint = _locations(spark, "hourly_arrivals", root)
+
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(F.window("ingestion_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("arrivals"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "arrivals"))
+
+    run_until_caught_up(event_stream(spark, root).select("ingestion_time"), count, sink, checkpoint, f"hourly_arrivals_{source_key(root)}")
+    return (written_batches(spark, sink, "window_start timestamp, window_end timestamp, arrivals long")
+            .groupBy("window_start", "window_end").agg(F.sum("arrivals").alias("ingestion_count")))
 
 
 def machine_hourly_readings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per machine and hour of measurement: distinct events, reading sum and late arrivals.
 
-    Redeliveries are identical rows, arrival time included, so de-duplicating
-    within the arrival watermark drops every one of them. Counts are kept per
-    (machine, measured hour, arrival hour): the arrival hour carries the
-    watermark, which lets finished groups leave the state however late an
-    event was measured; the final result sums over arrival hours.
+    Redeliveries are identical rows, which can land in different batches. Each
+    batch therefore keeps its distinct events, and repeats across batches are
+    removed on reading.
     """
-    sink, checkpoint = _locations(spark, "machine_hourly_readings", root)
-    events = (event_stream(spark, root)
-              .select("event_id", "machine_id", "reading", "event_time", "ingestion_time")
-              .withWatermark("ingestion_time", ARRIVAL_DELAY)
-              .dropDuplicatesWithinWatermark(["event_id"]))
+    sink, checkpoint = _locations(spark, "machine_events_seen", root)
+    events = event_stream(spark, root).select("event_id", "machine_id", "reading", "event_time", "ingestion_time")
+    run_until_caught_up(events, lambda batch: batch.distinct(), sink, checkpoint, f"machine_events_seen_{source_key(root)}")
+    seen = written_batches(spark, sink, "event_id long, machine_id long, reading long, event_time timestamp, ingestion_time timestamp")
     hour = utc_hour("event_time")
     late = F.col("ingestion_time") > hour + F.expr("INTERVAL 2 HOURS")
-    partial = (events.groupBy("machine_id", hour.alias("hour"), F.window("ingestion_time", "1 hour").alias("arrival"))
-               .agg(F.count(F.lit(1)).alias("readings"), F.sum("reading").alias("reading_sum"),
-                    F.count_if(late).alias("late_events"))
-               .select("machine_id", "hour", F.col("arrival.start").alias("arrival_hour"),
-                       "readings", "reading_sum", "late_events"))
-    run_until_caught_up(partial, sink, checkpoint, f"machine_hourly_readings_{source_key(root)}")
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-            ("machine_id", "long"), ("hour", "timestamp"), ("arrival_hour", "timestamp"),
-            ("readings", "long"), ("reading_sum", "long"), ("late_events", "long")]]})
-    newest = newest_rows(spark, sink, ["machine_id", "hour", "arrival_hour"], schema)
-    return newest.groupBy("machine_id", "hour").agg(
-        F.sum("readings").cast("bigint").alias("readings"),
-        F.sum("reading_sum").cast("bigint").alias("reading_sum"),
-        F.sum("late_events").cast("bigint").alias("late_events"))
+    return (seen.select(*events.columns).distinct().groupBy("machine_id", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum("reading").cast("bigint").alias("reading_sum"), F.count_if(late).alias("late_events")))
 
 
 # Reference SQL (DuckDB dialect) for the final state of each stream.

@@ -267,3 +267,9 @@ def test_file_listing_external_views_and_bound_parameters(spark):
     assert [(r["Date"], r["Units"]) for r in view.collect()] == [("2019-01-03", "7")]
     row = parameterized_query(spark, "SELECT :a AS a, :b AS b", {"a": 1, "b": 2}).first()
     assert (row["a"], row["b"]) == (1, 2)
+
+
+def test_white_space_of_any_kind_around_cells_is_ignored(spark):
+    row = spark.createDataFrame([("\t2.5 ", "\t1.234,56\r", " 31.12.2019\n")], "a string, b string, c string").select(
+        parse_integer("a"), parse_german_number("b"), parse_german_date("c")).first()
+    assert tuple(row) == (2, 1234.56, dt.date(2019, 12, 31))

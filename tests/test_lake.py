@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from kauri.sources.lake import latest_version, publish, read_published
 
 
@@ -20,3 +23,14 @@ def test_uncommitted_versions_stay_invisible(spark):
     assert latest_version(spark, root) == second
     assert (read_published(spark, root, "a").count(), read_published(spark, root, "b").count()) == (7, 9)
     assert read_published(spark, root, "b", first).count() == 5
+
+
+def test_unreadable_commits_are_an_error_and_not_an_empty_lake(spark, tmp_path):
+    """A commit record that can't be read must not pass for a first run."""
+    root = str(tmp_path / "broken")
+    os.makedirs(f"{root}/_commits")
+    with open(f"{root}/_commits/part-0.parquet", "w") as f:
+        f.write("deliberately corrupted for this test")
+    with pytest.raises(Exception):
+        latest_version(spark, root)
+    assert latest_version(spark, str(tmp_path / "absent")) is None

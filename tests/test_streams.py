@@ -7,8 +7,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from oracle import assert_same_rows
+
 from kauri.plans.events import hourly_ingestion_counts, late_event_report
-from kauri.streaming.events import hourly_ingestion_counts_stream, machine_hourly_readings_stream
+from kauri.streaming.events import (HOURLY_INGESTION_COUNTS_STREAM_SQL, MACHINE_HOURLY_READINGS_STREAM_SQL,
+                                    hourly_ingestion_counts_stream, machine_hourly_readings_stream)
 
 
 def _as_set(df, cols):
@@ -45,3 +48,17 @@ def test_streams_resume_and_match_batch_counts(spark, small_root):
     assert readings.agg(F.sum("reading_sum")).first()[0] == distinct.agg(F.sum("reading")).first()[0]
     per_day = late_event_report(spark, root).agg(F.sum("events")).first()[0]
     assert per_day == distinct.count()
+
+
+def test_streams_count_every_event_in_any_landing_order(spark, small_root):
+    """Two hundred files land shuffled, in two runs; each hour's events are spread over many of them."""
+    events = spark.read.parquet(os.path.join(small_root, "machine_events.parquet")).withColumn("n", F.monotonically_increasing_id())
+    root = tempfile.mkdtemp(prefix="kauri-stream-")
+    rows = events.withColumn("part", F.pmod(F.xxhash64("n"), F.lit(200))).drop("n")
+    path = os.path.join(root, "machine_events.parquet")
+    rows.where("part >= 60").repartition(140, "part").drop("part").write.parquet(path)
+    hourly_ingestion_counts_stream(spark, root)
+    machine_hourly_readings_stream(spark, root)
+    rows.where("part < 60").repartition(60, "part").drop("part").write.mode("append").parquet(path)
+    assert_same_rows(hourly_ingestion_counts_stream(spark, root), HOURLY_INGESTION_COUNTS_STREAM_SQL, small_root)
+    assert_same_rows(machine_hourly_readings_stream(spark, root), MACHINE_HOURLY_READINGS_STREAM_SQL, small_root)
