@@ -31,3 +31,8 @@ def format_percent(x: Column) -> Column:
 def format_short_date(d: Column) -> Column:
     """Day, two-digit month and year: ``5/03/2021``."""
     return F.date_format(d, "d/MM/yyyy")
+
+
+def format_long_date(d: Column) -> Column:
+    """Weekday, day, month name and year in English: ``Sunday, 3 January 2021``."""
+    return F.date_format(d, "EEEE, d MMMM yyyy")

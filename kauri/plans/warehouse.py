@@ -8,9 +8,10 @@ before they meet the tree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kauri.functions.parsing import trimmed
 from kauri.sources.tables import read_table
 
 REACHABLE_CATEGORIES_SQL_TEXT = """
@@ -53,6 +54,20 @@ def payment_analysis(spark: SparkSession, root: str, year: int = 2013) -> DataFr
         F.sum("total_amount").cast("decimal(38,0)").alias("total_amount_processed"))
 
 
+def taxi_demand_by_area_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, their mean length, fares and share of tips per pickup area and hour of the day.
+
+    Seconds outside a day have no hour; a missing area is a group of its own.
+    """
+    second = F.col("pickup_time_id")
+    hour = F.when(second.between(0, 86399), F.floor(second / 3600)).cast("int")
+    fares = F.sum("fare_amount").cast("decimal(38,0)")
+    return read_table(spark, root, "taxi_trips").groupBy("pickup_geography_id", hour.alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("trip_duration_seconds").alias("avg_duration_seconds"),
+        F.avg("trip_distance_miles").alias("avg_distance_miles"), fares.alias("total_fares"),
+        F.try_divide(F.sum("tip_amount").cast("double"), fares.cast("double")).alias("tip_share"))
+
+
 def all_categories(spark: SparkSession, root: str) -> DataFrame:
     """Every reachable non-root category with its parent's name."""
     cats = read_table(spark, root, "product_categories")
@@ -70,6 +85,12 @@ def category_paths(spark: SparkSession, root: str) -> DataFrame:
         "product_category_id", "root_id", F.col("depth").cast("int").alias("depth"), "path")
 
 
+def line_total() -> Column:
+    """Exact net total of an order line with eight places, to be rounded only after summing."""
+    gross = (F.col("order_qty") * F.col("unit_price")).cast("decimal(24,4)")
+    return gross * (F.lit(1) - F.col("unit_price_discount")).cast("decimal(10,4)")
+
+
 def category_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     """Order-line count and net sales of each category and everything beneath it.
 
@@ -80,12 +101,9 @@ def category_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     cats = read_table(spark, root, "product_categories")
     details = read_table(spark, root, "order_details")
     products = read_table(spark, root, "catalog_products").select("product_id", "product_category_id")
-    # Exact decimal line totals (scale 8), rounded to 6 places only after summing.
-    gross = (F.col("order_qty") * F.col("unit_price")).cast("decimal(24,4)")
-    line_total = gross * (F.lit(1) - F.col("unit_price_discount")).cast("decimal(10,4)")
     per_category = (details.join(products, "product_id", "inner")
                     .groupBy("product_category_id")
-                    .agg(F.count(F.lit(1)).alias("n"), F.sum(line_total).alias("s")))
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(line_total()).alias("s")))
     closure = reachable_categories(spark, cats).select(
         F.explode("lineage").alias("ancestor_id"), F.col("product_category_id").alias("descendant_id"))
     rolled = (closure.join(per_category, closure["descendant_id"] == per_category["product_category_id"], "left")
@@ -112,7 +130,49 @@ def product_descriptions(products: DataFrame, models: DataFrame, bridge: DataFra
             .select("product_id", "name", "product_model", "culture", "description"))
 
 
+def missing_translations(spark: SparkSession, root: str) -> DataFrame:
+    """Each product and catalogue language without a description, with the product's net sales.
+
+    The languages a model has are one short list per model; a product lacks
+    the languages of the catalogue that are not on its model's list.
+    """
+    culture = F.lower(F.rtrim("culture"))
+    links = read_table(spark, root, "model_description_links")
+    written = (read_table(spark, root, "model_descriptions").where(trimmed("description") != "").select("product_description_id"))
+    translated = (links.join(written, "product_description_id", "left_semi")
+                  .join(read_table(spark, root, "product_models"), "product_model_id", "left_semi")
+                  .groupBy("product_model_id").agg(F.collect_set(culture).alias("translated")))
+    sales = read_table(spark, root, "order_details").groupBy("product_id").agg(F.sum(line_total()).alias("s"))
+    every = links.select(F.collect_set(culture)).scalar()
+    products = read_table(spark, root, "catalog_products").select("product_id", F.col("name").alias("product_name"), "product_model_id")
+    return (products.join(translated, "product_model_id", "left").join(sales, "product_id", "left")
+            .select(F.explode(F.array_except(every, F.coalesce("translated", F.array().cast("array<string>")))).alias("culture"),
+                    "product_id", "product_name", F.coalesce("s", F.lit(0)).cast("decimal(38,6)").alias("net_sales")))
+
+
 # Reference SQL (DuckDB dialect).
+TAXI_DEMAND_BY_AREA_HOUR_SQL = """
+SELECT pickup_geography_id, CASE WHEN pickup_time_id BETWEEN 0 AND 86399 THEN pickup_time_id // 3600 END AS pickup_hour,
+       count(*) AS trips, avg(trip_duration_seconds) AS avg_duration_seconds, avg(trip_distance_miles) AS avg_distance_miles,
+       CAST(sum(fare_amount) AS DECIMAL(38,0)) AS total_fares,
+       CAST(sum(tip_amount) AS DOUBLE) / nullif(CAST(sum(fare_amount) AS DOUBLE), 0) AS tip_share
+FROM taxi_trips GROUP BY 1, 2
+"""
+
+MISSING_TRANSLATIONS_SQL = """
+WITH languages AS (SELECT DISTINCT lower(rtrim(culture)) AS culture FROM model_description_links),
+translated AS (
+  SELECT p.product_id, lower(rtrim(l.culture)) AS culture FROM catalog_products p
+  JOIN product_models m ON m.product_model_id = p.product_model_id
+  JOIN model_description_links l ON l.product_model_id = m.product_model_id
+  JOIN model_descriptions d ON d.product_description_id = l.product_description_id AND trim(d.description) <> '')
+SELECT g.culture, p.product_id, p.name AS product_name,
+       CAST(coalesce((SELECT sum(order_qty * unit_price * (1 - unit_price_discount)) FROM order_details o
+                      WHERE o.product_id = p.product_id), 0) AS DECIMAL(38,6)) AS net_sales
+FROM catalog_products p, languages g
+WHERE NOT EXISTS (SELECT 1 FROM translated t WHERE t.product_id = p.product_id AND t.culture = g.culture)
+"""
+
 PAYMENT_ANALYSIS_SQL = """
 SELECT payment_type, count(payment_type) AS payments_count,
        CAST(sum(total_amount) AS DECIMAL(38,0)) AS total_amount_processed

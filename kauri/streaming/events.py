@@ -89,7 +89,30 @@ def machine_hourly_readings_stream(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.sum("reading").cast("bigint").alias("reading_sum"), F.count_if(late).alias("late_events")))
 
 
+def latest_machine_readings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each machine's newest value of every reading, by time of measurement and then by event id.
+
+    A batch keeps its newest event per machine and reading, and reading the
+    result takes the newest of those, so late or repeated events change nothing.
+    """
+    sink, checkpoint = _locations(spark, "latest_readings", root)
+    keys = ["machine_id", "reading_name"]
+
+    def newest(batch: DataFrame) -> DataFrame:
+        last = F.max(F.struct("event_time", "event_id", "reading")).alias("last")
+        return batch.groupBy(*keys).agg(last).select(*keys, "last.event_id", "last.reading", "last.event_time")
+
+    events = event_stream(spark, root).where("reading is not null").select(*keys, "event_id", "reading", "event_time")
+    run_until_caught_up(events, newest, sink, checkpoint, f"latest_readings_{source_key(root)}")
+    return newest(written_batches(spark, sink, "machine_id long, reading_name string, event_id long, reading long, event_time timestamp"))
+
+
 # Reference SQL (DuckDB dialect) for the final state of each stream.
+LATEST_MACHINE_READINGS_STREAM_SQL = """
+SELECT DISTINCT machine_id, reading_name, event_id, reading, event_time FROM machine_events WHERE reading IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY machine_id, reading_name ORDER BY event_time DESC, event_id DESC) = 1
+"""
+
 HOURLY_INGESTION_COUNTS_STREAM_SQL = """
 SELECT date_trunc('hour', ingestion_time) AS window_start,
        date_trunc('hour', ingestion_time) + INTERVAL 1 HOUR AS window_end,
