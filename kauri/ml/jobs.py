@@ -9,14 +9,15 @@ runs over all lines on the cluster.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import IntegralType
 
 from kauri.ml import prepare
 from kauri.ml.search import (load_model, register_model, search, trials_frame, write_predictions)
 from kauri.plans.star import SALES_COLUMNS, TYPED_LINES_SQL, typed_lines
-from kauri.sources.lake import layer_path, read_if_present, source_key
+from kauri.sources.lake import layer_path, read_if_present, replace_table, sanitize_table_name, source_key
 
 CHANNEL_MODEL = "sales.channel_classifier"
 REVENUE_MODEL = "sales.revenue_regressor"
@@ -88,34 +89,29 @@ def featurize_orders(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(prepared).select("order_number", "features")
 
 
-def _prepared_split(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Train and test rows, imputed with statistics of the training rows, and the feature list."""
+def _prepared_split(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame, list[str], dict[str, object]]:
+    """Train and test rows, the feature list, and a value for nulls in each feature, fitted on the training rows."""
     lines = prepare.materialized_lines(spark, root).where(F.col(target).isNotNull())
-    prepare.class_balance(lines, target).collect()
     lines = prepare.drop_empty_columns(prepare.apply_inferred_types(lines))
     lines = prepare.sanitize_names(lines)
-    features = [c for c, role in prepare.feature_roles(lines, target, keep=("row_id",)) if role == "feature"]
     split = lines.withColumn("_split", prepare.split_column(lines))
-    train = split.where(F.col("_split") == "train").drop("_split")
+    train = prepare.drop_empty_columns(split.where(F.col("_split") == "train").drop("_split"))
     test = split.where(F.col("_split") == "test").drop("_split")
-    numeric = [c for c in features if c in prepare.NUMERIC_FEATURES and c != target]
-    plan = prepare.choose_imputation(train, numeric)
-    dates = [c for c in features if isinstance(lines.schema[c].dataType, DateType)]
-    modes = prepare.date_modes(train, dates)
-
-    def fill(df: DataFrame) -> DataFrame:
-        df = prepare.impute(df, plan)
-        return df.select(*[F.coalesce(F.col(c), F.lit(modes[c]).cast("date")).alias(c)
-                           if c in modes and modes[c] is not None else F.col(c) for c in df.columns])
-
-    return fill(train), fill(test), features
+    features = [c for c, role in prepare.feature_roles(train, target, keep=("row_id",)) if role == "feature"]
+    plan = prepare.choose_imputation(train, [c for c in features if c in prepare.NUMERIC_FEATURES])
+    whole = {c for c in features if isinstance(train.schema[c].dataType, IntegralType)}
+    fills = {p.column: round(p.fill) if p.column in whole else p.fill for p in plan}
+    return train, test, features, fills | prepare.date_modes(train, [c for c in features if c in DATE_FEATURES])
 
 
 def _run_search(spark: SparkSession, root: str, target: str, task: str, model_base: str):
-    train, test, features = _prepared_split(spark, root, target)
-    train = train.cache()
-    result = search(train, features, target, task)
     name = _model_name(model_base, root)
+    if task == "classification":
+        balance = prepare.class_balance(typed_lines(spark, root), target)
+        replace_table(balance, layer_path(spark, "models", f"_class_balance/{sanitize_table_name(name)}"))
+    train, test, features, fills = _prepared_split(spark, root, target)
+    train = train.cache()
+    result = search(train, features, target, task, fills)
     best_metric = max(t.metric for t in result.trials)
     version = register_model(spark, result.best, name, best_metric)
     trials = trials_frame(spark, result).withColumn("model_name", F.lit(name)).withColumn("version", F.lit(version))
@@ -155,6 +151,12 @@ def model_trial_results(spark: SparkSession, root: str) -> DataFrame:
     return trials.select("trial_id", "model_family", "metric", "is_best")
 
 
+def score_channel(lines: DataFrame, model: PipelineModel) -> DataFrame:
+    """Predicted channel of every labelled line. The model brings its own fill values, so whole columns may be empty."""
+    return model.transform(lines.where(F.col("channel").isNotNull())).select(
+        "order_number", "channel", F.col("predicted_label").alias("predicted_channel"))
+
+
 def batch_predict_channel(spark: SparkSession, root: str) -> DataFrame:
     """Score every labelled sales line with the latest saved channel model."""
     name = _model_name(CHANNEL_MODEL, root)
@@ -163,13 +165,7 @@ def batch_predict_channel(spark: SparkSession, root: str) -> DataFrame:
     except LookupError:
         _run_search(spark, root, "channel", "classification", CHANNEL_MODEL)
         model = load_model(spark, name)
-    lines = prepare.materialized_lines(spark, root).where(F.col("channel").isNotNull())
-    lines = prepare.sanitize_names(prepare.drop_empty_columns(prepare.apply_inferred_types(lines)))
-    plan = prepare.choose_imputation(lines, [c for c in prepare.NUMERIC_FEATURES if c in lines.columns])
-    filled = prepare.fill_dates(prepare.impute(lines, plan), [c for c in DATE_FEATURES if c in lines.columns])
-    scored = model.transform(filled).select("order_number", "channel",
-                                            F.col("predicted_label").alias("predicted_channel"))
-    return write_predictions(spark, scored, f"{name}.batch_predictions")
+    return write_predictions(spark, score_channel(typed_lines(spark, root), model), f"{name}.batch_predictions")
 
 
 # Reference SQL (DuckDB dialect) for the preparation steps with exact results.

@@ -148,9 +148,9 @@ def exact_median(df: DataFrame, c: str, accuracy: int = 100000) -> float | None:
     """Exact median of a numeric column without gathering the whole column.
 
     An approximate quantile summary brackets the two middle ranks; only the
-    values inside that narrow bracket (about 4n/accuracy of them) are ordered
-    to find them exactly. The median of an even count is the midpoint of the
-    two middle values.
+    distinct values inside that narrow bracket, counted first, are ordered to
+    find them exactly. The median of an even count is the midpoint of the two
+    middle values.
     """
     vals = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
     eps = 2.0 / accuracy
@@ -161,10 +161,10 @@ def exact_median(df: DataFrame, c: str, accuracy: int = 100000) -> float | None:
         return None
     lo, hi = row["b"]
     below = vals.where(F.col("v") < F.lit(lo)).count()
-    band = vals.where(F.col("v").between(lo, hi))
-    k1, k2 = (n - 1) // 2 - below, n // 2 - below
-    ranked = band.withColumn("_r", F.row_number().over(W.orderBy("v")) - 1)
-    return ranked.where(F.col("_r").isin(k1, k2)).agg(F.avg("v")).first()[0]
+    counts = vals.where(F.col("v").between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = counts.withColumn("_up_to", F.sum("_n").over(W.orderBy("v")))
+    middle = ranked.agg(*(F.min(F.when(F.col("_up_to") > k - below, F.col("v"))) for k in ((n - 1) // 2, n // 2))).first()
+    return (middle[0] + middle[1]) / 2
 
 
 def mode_value(df: DataFrame, c: str) -> object | None:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import functions as F
 
 from kauri.ml import jobs, prepare
+from kauri.ml.search import featurizer, fill_stage
 from kauri.plans.star import typed_lines
 
 
@@ -121,6 +127,17 @@ def test_featurized_orders_have_one_vector_per_line(spark, small_root):
     assert out.where(F.col("features").isNull()).count() == 0
 
 
+def test_scoring_works_when_a_feature_column_is_empty(spark):
+    rows = spark.createDataFrame([("a", dt.date(2020, 1, 1), 1.0, "x"), ("b", dt.date(2020, 2, 1), 9.0, "y"), ("c", None, None, "x")] * 20,
+                                 "order_number string, ship_date date, unit_price double, channel string")
+    fills = {"ship_date": dt.date(2020, 1, 1), "unit_price": 1.0}
+    stages = [StringIndexer(inputCol="channel", outputCol="label"), fill_stage(fills), *featurizer(rows, list(fills)),
+              DecisionTreeClassifier(labelCol="label"), IndexToString(inputCol="prediction", outputCol="predicted_label", labels=["x", "y"])]
+    model = Pipeline(stages=stages).fit(rows)
+    scored = jobs.score_channel(rows.withColumn("ship_date", F.lit(None).cast("date")), model)
+    assert scored.count() == 60 and {r["predicted_channel"] for r in scored.collect()} <= {"x", "y"}
+
+
 def test_no_row_is_dropped_by_scoring(spark, medium_root):
     lines = typed_lines(spark, medium_root).where(F.col("channel").isNotNull()).count()
     assert jobs.batch_predict_channel(spark, medium_root).count() == lines
