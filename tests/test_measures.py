@@ -145,3 +145,18 @@ def test_every_measure_has_exactly_one_scope():
     assert sorted(names) == sorted(M.ALL_MEASURES) and len(names) == len(set(names)) == 42
     with pytest.raises(ValueError):
         M.Request(measures=["total_sales", "no_such_measure"], by=["year"])
+
+
+def test_last_year_covers_only_the_selected_dates(spark, star):
+    quarter = M.Request(measures=["total_sales", "sales_ly"], by=["year"], filters={"month": [1, 2, 3], "year": [2019, 2020]})
+    got = rows(M.evaluate(spark, star, quarter), ["year"])
+    assert close(got[(2020,)]["sales_ly"], got[(2019,)]["total_sales"])
+    gap = M.Request(measures=["sales_ly", "cumulative_sales_ly"], by=["year", "month"], filters={"month": [1, 3], "year": [2020]})
+    got = rows(M.evaluate(spark, star, gap), ["year", "month"])
+    assert close(got[(2020, 3)]["cumulative_sales_ly"], got[(2020, 1)]["sales_ly"] + got[(2020, 3)]["sales_ly"])
+
+
+def test_time_measures_without_a_date_in_the_grouping(spark, star):
+    now = rows(M.evaluate(spark, star, M.Request(["total_sales", "sales_ly"], ["city"], {"year": [2020]})), ["city"])
+    before = rows(M.evaluate(spark, star, M.Request(["total_sales"], ["city"], {"year": [2019]})), ["city"])
+    assert all(close(r["sales_ly"], before[k]["total_sales"] if k in before else None) for k, r in now.items())
