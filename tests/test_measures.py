@@ -160,3 +160,10 @@ def test_time_measures_without_a_date_in_the_grouping(spark, star):
     now = rows(M.evaluate(spark, star, M.Request(["total_sales", "sales_ly"], ["city"], {"year": [2020]})), ["city"])
     before = rows(M.evaluate(spark, star, M.Request(["total_sales"], ["city"], {"year": [2019]})), ["city"])
     assert all(close(r["sales_ly"], before[k]["total_sales"] if k in before else None) for k, r in now.items())
+
+
+def test_ranks_of_single_product_and_region_rows(spark, star):
+    for column, rank in [("product_index", "product_sales_rank"), ("region_index", "regional_sales_rank")]:
+        got = M.evaluate(spark, star, M.Request(["total_sales", rank], ["year", column], {"year": [2020]})).where(f"{column} is not null").collect()
+        best = max(got, key=lambda r: r["total_sales"] or 0)
+        assert best[rank] == 1 and all(r[rank] is not None for r in got)
