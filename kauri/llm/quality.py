@@ -99,11 +99,15 @@ class QualityModel:
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, rate: float, rounds: int) -> np.ndarray:
-    """Weights, the bias last, by accelerated gradient descent."""
+    """Weights, the bias last, by accelerated gradient descent.
+
+    Products are taken in the precision of ``x``, so that it is not copied in every step.
+    """
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
+    y = y.astype(x.dtype)
     weights = ahead = np.zeros(x.shape[1])
     for step in range(rounds):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -40, 40))) - y
+        error = 1 / (1 + np.exp(-np.clip(x @ ahead.astype(x.dtype), -40, 40))) - y
         following = ahead - rate * (x.T @ error / len(x) + penalty * ahead)
         ahead = following + step / (step + 3) * (following - weights)
         weights = following
