@@ -170,13 +170,22 @@ def identify(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     are predicted but not learned from; repeated rows are predicted each; an
     empty table stays empty.
     """
-    model = fit_languages(docs, ~held_out() & F.col("doc_id").isNotNull(), fit_rows)
-    return predict_languages(docs, model)
+    return predict_languages(docs, _fit_known(docs, fit_rows))
+
+
+def _fit_known(docs: DataFrame, fit_rows: int) -> LanguageModel | None:
+    return fit_languages(docs, ~held_out() & F.col("doc_id").isNotNull(), fit_rows)
 
 
 def known_language_only(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """``docs`` without the documents whose language can't be told: null texts and texts without a letter."""
-    return identify(docs, fit_rows).where(F.col("_language.lang_pred") != UNKNOWN).select(docs.columns)
+    """``docs`` without the documents whose language can't be told: null texts and texts without a letter.
+
+    If there are no labels to learn from, all other texts are kept.
+    """
+    model = _fit_known(docs, fit_rows)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return predict_languages(docs, model).where(F.col("_language.lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -33,3 +33,9 @@ def test_null_and_empty_texts_keep_their_rows(spark, name):
 
 def test_no_vectors(spark):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int, cell int")).collect() == []
+
+
+def test_texts_without_language_labels_are_kept(spark):
+    rows = [(1, "Guten Tag", None), (2, "ça va", None), (3, "12 + 3", None), (4, None, None), (5, "", None), (None, "hello", None)]
+    kept = language.known_language_only(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["text"] for r in kept} == {"Guten Tag", "ça va", "hello"}
