@@ -39,3 +39,10 @@ def test_texts_without_language_labels_are_kept(spark):
     rows = [(1, "Guten Tag", None), (2, "ça va", None), (3, "12 + 3", None), (4, None, None), (5, "", None), (None, "hello", None)]
     kept = language.known_language_only(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert {r["text"] for r in kept} == {"Guten Tag", "ça va", "hello"}
+
+
+def test_long_secrets_are_redacted(spark):
+    made_up = "eyJ" + "a1B2c3" * 60  # no real token: made up for the test
+    rows = [(i, f"token: {made_up[:length]} end") for i, length in enumerate((40, 200, 201, 363))]
+    texts = [r["text"] for r in pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert texts == ["token: <secret> end"] * 4
