@@ -185,6 +185,17 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BL
     return map_groups(dealt, ["cell", "block_a", "block_b"], "a long, b long", work)
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id`` and ``fp`` of every document with the ``root`` and ``component_id`` of its group."""
+    prints = settle(fingerprints(docs, shingle_words))
+    distinct = settle(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    roots = components(near_links(distinct, max_bits))
+    rooted = (distinct.join(roots, distinct["fp"] == roots["node"], "left")
+              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(names, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -195,26 +206,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     takes part, but names a group only if the group has no other id; repeated
     rows are returned as often as they come. An empty table gives no rows.
     """
-    prints = settle(fingerprints(docs, shingle_words))
-    distinct = settle(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = components(near_links(distinct, max_bits))
-    rooted = (distinct.join(roots, distinct["fp"] == roots["node"], "left")
-              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(names, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document left of every group of near duplicates: the one with the smallest doc_id.
 
-    Of rows with the same doc_id one is kept. Documents without an id can't
-    be told apart from their copies and are kept.
+    Different texts with the same doc_id are documents of their own. Documents
+    without an id can't be told apart from their copies and are kept.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    known = docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    @F.pandas_udf("long")
+    def print_of(texts):
+        import pandas as pd
+
+        return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], dtype=np.uint64).view(np.int64))
+
+    found = _grouped(docs, shingle_words, max_bits).where("doc_id is not null")
+    kept = found.groupBy("root").agg(F.min(F.struct("doc_id", "fp")).alias("_kept")).select("_kept")
+    ids = kept.select(F.col("_kept.doc_id").alias("_kept_id")).distinct()
+    known = docs.join(ids, docs["doc_id"] == ids["_kept_id"], "left_semi").withColumn("_fp", print_of(F.col("text").cast("string")))
+    known = (known.join(kept, (known["doc_id"] == kept["_kept.doc_id"]) & (known["_fp"] == kept["_kept.fp"]), "left_semi")
+             .dropDuplicates(["doc_id", "_fp"]).drop("_fp"))
     return known.unionByName(docs.where("doc_id is null"))
 
 

@@ -46,3 +46,10 @@ def test_long_secrets_are_redacted(spark):
     rows = [(i, f"token: {made_up[:length]} end") for i, length in enumerate((40, 200, 201, 363))]
     texts = [r["text"] for r in pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert texts == ["token: <secret> end"] * 4
+
+
+def test_different_texts_with_one_id_are_kept(spark):
+    words = [" ".join(f"{kind}{i}" for i in range(50)) for kind in "abc"]
+    rows = [(1, words[0]), (1, words[1]), (1, words[1]), (2, words[0]), (3, words[2]), (None, words[2])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, words[2]), (1, words[0]), (1, words[1]), (3, words[2])]
