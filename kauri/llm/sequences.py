@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,40 +43,59 @@ BATCH_SEQUENCES = 256
 FILE_TOKENS = 4_000_000
 
 #: Words whose ids a task remembers; the memory starts anew when it is full.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+
+#: Finds combining marks from U+0300 to U+036F, and what could be a special token, in UTF-8 text.
+_CASE_MATTERS = re.compile(rb"\xcc|\xcd[\x80-\xaf]|<\|").search
 
 #: Every Arrow file ends with this mark. Spark's text writer puts it after each row, and so closes the file.
 CLOSING_MARK = b"ARROW1"
 
 
 class WordEncoder:
-    """Encodes texts by a tokenizer that never joins characters across white space."""
+    """Encodes texts by a tokenizer that ignores case and never joins characters across white space.
+
+    Words of plain letters, with full stops or commas behind, go straight to the
+    tokenizer's merges; all others take its whole path.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merge = self.tokenizer.model.tokenize
+        self.plain = re.compile(rb"([a-z]+)([.,]*)").fullmatch
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; none for null."""
-        texts = [(text or "").encode("utf-8").split() for text in texts]
-        new = list(set().union(*texts).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*texts))
-        for at in range(0, len(new), 4096):
-            words = new[at:at + 4096]
-            found = self.tokenizer.encode_batch([w.decode("utf-8") for w in words], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u2").tobytes()) for w, e in zip(words, found))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u2") for words in texts]
-
-
-def sequence_file(doc_ids: list[int | None], texts: list[np.ndarray], length: int, notes: dict[str, int]) -> pa.Buffer:
+    def _word(self, word: bytes) -> bytes:
+        plain = self.plain(word)
+        if not plain:
+            return array("H", self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids).tobytes()
+        letters, marks = plain.groups()
+        return array("H", [t.id for text in (letters, marks) if text for t in self.merge(text.decode("ascii"))]).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a text as unsigned 16-bit integers; none for null."""
+        letters = (text or "").encode("utf-8")
+        if not _CASE_MATTERS(letters):
+            # Elsewhere A-Z can be put in lower case first, so that fewer words are new.
+            letters = letters.lower()
+        words, known = letters.split(), self.known
+        ids = list(map(known.get, words))
+        if None in ids:
+            if len(known) > REMEMBERED:
+                known.clear()
+            for i, word in enumerate(words):
+                if ids[i] is None:
+                    ids[i] = known.get(word) or known.setdefault(word, self._word(word))
+        return b"".join(ids)
+
+
+def sequence_file(doc_ids: list[int | None], texts: list[bytes], length: int, notes: dict[str, int]) -> pa.Buffer:
     """One Arrow file with the ids of whole documents, cut into sequences of ``length``."""
-    tokens = np.concatenate(texts)
+    tokens = np.frombuffer(b"".join(texts), dtype=np.uint16)
     rows = -(-len(tokens) // length)
     ids = np.zeros(rows * length, dtype=np.uint16)
     ids[:len(tokens)] = tokens
-    last = np.cumsum([len(t) for t in texts]) - 1
+    last = np.cumsum([len(t) // 2 for t in texts]) - 1
     offsets = pa.array(np.searchsorted(last, np.arange(rows + 1) * length), pa.int32())
     columns = {
         "ids": pa.FixedSizeListArray.from_arrays(pa.array(ids), length),
@@ -147,7 +168,7 @@ def write_sequences(docs: DataFrame, path: str, tokenizer_path: str, end_id: int
     if Tokenizer.from_str(definition).get_vocab_size() > 1 << 16:
         raise ValueError("the vocabulary has more than 65,536 ids")
     shared, key = docs.sparkSession.sparkContext.broadcast(definition), zlib.crc32(definition.encode())
-    end = np.array([end_id], dtype="<u2")
+    end = array("H", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, doc_ids, texts, held, number = _loaded(shared, key), [], [], 0, 0
@@ -158,15 +179,13 @@ def write_sequences(docs: DataFrame, path: str, tokenizer_path: str, end_id: int
             return pa.RecordBatch.from_arrays([pa.array([file.slice(0, file.size - len(CLOSING_MARK)).to_pybytes()], pa.binary())], ["file"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                few = batch.slice(at, 256)
-                for doc_id, ids in zip(few.column("doc_id").to_pylist(), encoder.encode(few.column("text").to_pylist())):
-                    doc_ids.append(doc_id)
-                    texts.append(np.concatenate([ids, end]))
-                    held += len(ids) + 1
-                    if held >= file_tokens:
-                        yield close()
-                        doc_ids, texts, held, number = [], [], 0, number + 1
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                doc_ids.append(doc_id)
+                texts.append(encoder.encode(text.as_py()) + end)
+                held += len(texts[-1]) // 2
+                if held >= file_tokens:
+                    yield close()
+                    doc_ids, texts, held, number = [], [], 0, number + 1
         if texts:
             yield close()
 

@@ -39,7 +39,7 @@ def test_documents_read_back(spark, data_dir, tables, tokenizer_path):
 
 def test_odd_texts_in_short_sequences(spark, tmp_path, tokenizer_path):
     texts = [None, "", " \t\n", "a\x0bb\x1cc\x85d e f", "é ́x", "İstanbul ΣΑΣ don't we'LL", "12 345 ½", "word " * 5000, "x" * 3000,
-             "<|endoftext|> <|startoftext|>a", "\U0001f600‍\U0001f469", "same", "same"]
+             "<|endoftext|> <|startoftext|>a", "<|ENDOFTEXT|> A", "T̈ H̱ Ẅ", "\U0001f600‍\U0001f469", "same", "same"]
     rows = [(None, "no id"), *((i, t) for i, t in enumerate(texts))]
     docs = spark.createDataFrame([(i, t, 7) for i, t in reversed(rows)], "doc_id long, text string, ids int").repartition(3)
     path = str(tmp_path / "out")
