@@ -43,7 +43,7 @@ BATCH_SEQUENCES = 256
 FILE_TOKENS = 4_000_000
 
 #: Words whose ids a task remembers; the memory starts anew when it is full.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 
 #: Finds combining marks from U+0300 to U+036F, and what could be a special token, in UTF-8 text.
 _CASE_MATTERS = re.compile(rb"\xcc|\xcd[\x80-\xaf]|<\|").search
