@@ -117,18 +117,21 @@ def with_product_name(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(dim, "product_description_index", "left")
 
 
-MONEY_TYPE = "decimal(20,4)"
+MONEY_TYPE = "decimal(28,4)"
 
 
 def money(c: Column | str) -> Column:
-    """A money value as an exact decimal with four places.
+    """A money value as an exact decimal with four places; null from 10^24 on.
+
+    A value too large to be money counts like text that is no number: it is
+    left out of sums and stops no query.
 
     Sums of exact decimals do not depend on the order rows arrive in, so a
     total is the same however the data is partitioned, and a member's total
     always equals itself when compared across two aggregations (ranks).
     """
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(MONEY_TYPE)
+    return c.try_cast(MONEY_TYPE)
 
 
 def money_sum(c: Column | str) -> Column:
