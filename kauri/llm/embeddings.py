@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kauri.llm.components import components
@@ -67,13 +67,16 @@ def cells_of(vectors: np.ndarray, centres: np.ndarray, min_cosine: float, border
     return row[order], cell[order]
 
 
+def _usable() -> Column:
+    """The vector in double precision if its row can have links, else null."""
+    finite = F.expr("size(embedding) > 0 and forall(embedding, x -> coalesce(not isnan(x) and abs(x) < double('infinity'), false))"
+                    " and exists(embedding, x -> x <> 0)")
+    return F.when(F.col("label").isNotNull() & finite, F.expr("transform(embedding, x -> double(x) + 0d)"))
+
+
 def _unit_vectors(rows: DataFrame) -> DataFrame:
     """Distinct (label, vector) with the smallest id and the number of their rows; unusable vectors left out."""
-    usable = F.expr("size(vector) > 0 and forall(vector, x -> coalesce(not isnan(x) and abs(x) < double('infinity'), false))"
-                    " and exists(vector, x -> x <> 0)")
-    return (rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label"),
-                        F.expr("transform(embedding, x -> double(x) + 0d)").alias("vector"))
-            .where(F.col("label").isNotNull() & F.col("vector").isNotNull()).where(usable)
+    return (rows.select(F.col("vec_id").cast("long").alias("vec_id"), "label", _usable().alias("vector")).where("vector is not null")
             .groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
             .select("label", "vector", "first_id", "copies", F.xxhash64("label", "vector").alias("node")))
 
@@ -189,8 +192,9 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, fit_
               .select("node", "first_id", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root")))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component")), "root").select(
         "node", "component", (F.col("links") + F.col("copies") - 1).alias("links"))
-    keyed = rows.select(F.col("vec_id").cast("long").alias("vec_id"),
-                        F.when(F.col("label").isNotNull(), F.xxhash64("label", F.expr("transform(embedding, x -> double(x) + 0d)"))).alias("key"))
+    # Hashes pass over nulls, so only usable vectors get a key.
+    keyed = (rows.select(F.col("vec_id").cast("long").alias("vec_id"), "label", _usable().alias("vector"))
+             .select("vec_id", F.when(F.col("vector").isNotNull(), F.xxhash64("label", "vector")).alias("key")))
     return keyed.join(named, keyed["key"] == named["node"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),

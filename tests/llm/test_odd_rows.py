@@ -53,3 +53,10 @@ def test_different_texts_with_one_id_are_kept(spark):
     rows = [(1, words[0]), (1, words[1]), (1, words[1]), (2, words[0]), (3, words[2]), (None, words[2])]
     kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, words[2]), (1, words[0]), (1, words[1]), (3, words[2])]
+
+
+def test_vectors_with_null_components_link_with_nothing(spark):
+    rows = [(1, [0.6, 0.8], 1), (2, [0.6, None, 0.8], 1), (3, [0.6, 0.8], 1), (4, [0.0, 0.0], 1), (5, [float("nan"), 0.8], 1), (6, None, 1), (7, [0.6, 0.8], None)]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {
+        1: (1, 1), 2: (0, 2), 3: (1, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (0, 7)}
