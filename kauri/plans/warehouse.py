@@ -113,18 +113,17 @@ def category_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     return rolled
 
 
-def product_descriptions(products: DataFrame, models: DataFrame, bridge: DataFrame,
-                         descriptions: DataFrame) -> DataFrame:
+def product_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """One row per product and culture: id, name, model name, culture and description.
 
     Three inner joins through the model-description bridge; products without a
-    model drop out. Culture codes are fixed-width text, so trailing blanks are
-    ignored when they are matched and returned.
+    model or a description drop out. Culture codes are fixed-width text, so
+    trailing blanks are left off.
     """
-    p = products.select("product_id", F.col("name").alias("name"), "product_model_id")
-    m = models.select("product_model_id", F.col("name").alias("product_model"))
-    b = bridge.select("product_model_id", "product_description_id", F.rtrim("culture").alias("culture"))
-    d = descriptions.select("product_description_id", "description")
+    p = read_table(spark, root, "catalog_products").select("product_id", "name", "product_model_id")
+    m = read_table(spark, root, "product_models").select("product_model_id", F.col("name").alias("product_model"))
+    b = read_table(spark, root, "model_description_links").select("product_model_id", "product_description_id", F.rtrim("culture").alias("culture"))
+    d = read_table(spark, root, "model_descriptions").select("product_description_id", "description")
     return (p.join(m, "product_model_id", "inner").join(b, "product_model_id", "inner")
             .join(d, "product_description_id", "inner")
             .select("product_id", "name", "product_model", "culture", "description"))
@@ -159,6 +158,12 @@ SELECT pickup_geography_id, CASE WHEN pickup_time_id BETWEEN 0 AND 86399 THEN pi
 FROM taxi_trips GROUP BY 1, 2
 """
 
+PRODUCT_DESCRIPTIONS_SQL = """
+SELECT p.product_id, p.name, m.name AS product_model, rtrim(l.culture) AS culture, d.description
+FROM catalog_products p JOIN product_models m USING (product_model_id) JOIN model_description_links l USING (product_model_id)
+JOIN model_descriptions d USING (product_description_id)
+"""
+
 MISSING_TRANSLATIONS_SQL = """
 WITH languages AS (SELECT DISTINCT lower(rtrim(culture)) AS culture FROM model_description_links),
 translated AS (

@@ -2,25 +2,33 @@
 
 Each stream reads the event table's files as they land, in any order, and
 writes what every micro-batch adds to a sink folder in a partition named after
-the batch id. Reading the result adds the batches up. No state is kept and no
-watermark set, so no event is ever too late. Replaying a batch after a failure
-overwrites that batch's partition, so nothing counts twice. A stopped stream
-resumes from its checkpoint and reads only unseen files.
+the stream's progress and the batch id. Reading the result adds the batches up.
+No state is kept and no watermark set, so no event is ever too late. Replaying a
+batch after a failure overwrites that batch's partition, so nothing counts twice.
+A stopped stream resumes from its checkpoint and reads only unseen files.
+
+Results belong to the progress that they were written with. If the checkpoint is
+lost, the stream starts anew and what it wrote before no longer counts. From
+time to time a batch takes in all that came before it, so reading a result takes
+a bounded number of batches, however long the stream has run.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from kauri.plans.events import utc_hour
 from kauri.session import checkpoint_root
 from kauri.sources.lake import layer_path, read_if_present, source_key
 from kauri.sources.tables import table_path
 
+#: Every so many batches, one takes in all that came before it.
+MERGE_EVERY = 64
+
 
 def event_stream(spark: SparkSession, root: str, table: str = "machine_events") -> DataFrame:
     """The event table read as a stream of its files, in the order they land."""
@@ -34,29 +42,44 @@ def event_stream(spark: SparkSession, root: str, table: str = "machine_events")
     return reader.option("pathGlobFilter", name).parquet(path.rstrip("/").rsplit("/", 1)[0])
 
 
-def run_until_caught_up(events: DataFrame, summarize: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
-                        name: str) -> StreamingQuery:
-    """Write ``summarize`` of each micro-batch of all files available, then stop; progress survives in ``checkpoint``."""
+def written_batches(spark: SparkSession, sink: str, progress: str, schema: str, before: int | None = None) -> DataFrame:
+    """What the batches (``before`` one, if given) have written to ``sink`` with the given progress."""
+    rows = read_if_present(spark, sink)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    rows = rows.where(F.col("progress") == progress)
+    rows = rows if before is None else rows.where(F.col("batch_id") < before)
+    merged = rows.where("merged = 'true'").agg(F.max("batch_id")).first()[0]
+    return (rows if merged is None else rows.where(F.col("batch_id") >= merged)).drop("progress", "batch_id", "merged")
+
+
+def run_until_caught_up(events: DataFrame, summarize: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame],
+                        sink: str, checkpoint: str, name: str, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Write ``summarize`` of each micro-batch of all files available, then stop and return the result.
+
+    ``combine`` joins the summaries of several batches into one. Progress
+    survives in ``checkpoint``.
+    """
+    spark = events.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (summarize(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows, merged = summarize(batch), (batch_id + 1) % merge_every == 0
+        progress = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        if merged:
+            rows = combine(rows.unionByName(written_batches(spark, sink, progress, rows.schema, batch_id))).checkpoint()
+        (rows.withColumns({"progress": F.lit(progress), "batch_id": F.lit(batch_id).cast("bigint"), "merged": F.lit(str(merged).lower())})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(sink))
+         .partitionBy("progress", "batch_id", "merged").parquet(sink))
 
     query = (events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).queryName(name)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return query
-
-
-def written_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """What all batches have written to ``sink``; no rows before the first batch."""
-    rows = read_if_present(spark, sink)
-    return spark.createDataFrame([], schema) if rows is None else rows
+    return combine(written_batches(spark, sink, str(query.id), summarize(spark.createDataFrame([], events.schema)).schema))
 
 
 def _locations(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     key = source_key(root)
-    return layer_path(spark, f"streams/{name}", key), f"{checkpoint_root(spark)}/streams/{name}/{key}"
+    return f"{layer_path(spark, f'streams/{name}', key)}/batches", f"{checkpoint_root(spark)}/streams/{name}/{key}"
 
 
 def hourly_ingestion_counts_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +87,14 @@ def hourly_ingestion_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = _locations(spark, "hourly_arrivals", root)
 
     def count(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy(F.window("ingestion_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("arrivals"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "arrivals"))
+        return (batch.groupBy(F.window("ingestion_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("ingestion_count"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ingestion_count"))
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "window_end").agg(F.sum("ingestion_count").alias("ingestion_count"))
 
-    run_until_caught_up(event_stream(spark, root).select("ingestion_time"), count, sink, checkpoint, f"hourly_arrivals_{source_key(root)}")
-    return (written_batches(spark, sink, "window_start timestamp, window_end timestamp, arrivals long")
-            .groupBy("window_start", "window_end").agg(F.sum("arrivals").alias("ingestion_count")))
+    return run_until_caught_up(event_stream(spark, root).select("ingestion_time"), count, add_up, sink, checkpoint,
+                               f"hourly_arrivals_{source_key(root)}")
 
 
 def machine_hourly_readings_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -81,11 +106,10 @@ def machine_hourly_readings_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     sink, checkpoint = _locations(spark, "machine_events_seen", root)
     events = event_stream(spark, root).select("event_id", "machine_id", "reading", "event_time", "ingestion_time")
-    run_until_caught_up(events, lambda batch: batch.distinct(), sink, checkpoint, f"machine_events_seen_{source_key(root)}")
-    seen = written_batches(spark, sink, "event_id long, machine_id long, reading long, event_time timestamp, ingestion_time timestamp")
+    seen = run_until_caught_up(events, DataFrame.distinct, DataFrame.distinct, sink, checkpoint, f"machine_events_seen_{source_key(root)}")
     hour = utc_hour("event_time")
     late = F.col("ingestion_time") > hour + F.expr("INTERVAL 2 HOURS")
-    return (seen.select(*events.columns).distinct().groupBy("machine_id", hour.alias("hour"))
+    return (seen.groupBy("machine_id", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"), F.sum("reading").cast("bigint").alias("reading_sum"), F.count_if(late).alias("late_events")))
 
 
@@ -103,8 +127,7 @@ def latest_machine_readings_stream(spark: SparkSession, root: str) -> DataFrame:
         return batch.groupBy(*keys).agg(last).select(*keys, "last.event_id", "last.reading", "last.event_time")
 
     events = event_stream(spark, root).where("reading is not null").select(*keys, "event_id", "reading", "event_time")
-    run_until_caught_up(events, newest, sink, checkpoint, f"latest_readings_{source_key(root)}")
-    return newest(written_batches(spark, sink, "machine_id long, reading_name string, event_id long, reading long, event_time timestamp"))
+    return run_until_caught_up(events, newest, newest, sink, checkpoint, f"latest_readings_{source_key(root)}")
 
 
 # Reference SQL (DuckDB dialect) for the final state of each stream.

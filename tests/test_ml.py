@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.ml import Pipeline
@@ -11,7 +12,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import functions as F
 
 from kauri.ml import jobs, prepare
-from kauri.ml.search import featurizer, fill_stage
+from kauri.ml.search import featurizer, fill_stage, run_trials
 from kauri.plans.star import typed_lines
 
 
@@ -148,3 +149,16 @@ def test_no_row_is_dropped_by_scoring(spark, medium_root):
 def test_preparation_matches_reference_sql(spark, medium_root, name):
     from oracle import assert_same_rows
     assert_same_rows(getattr(jobs, name)(spark, medium_root), getattr(jobs, f"{name.upper()}_SQL"), medium_root)
+
+
+def test_slow_trials_are_stopped_and_finished_ones_kept(spark):
+    def slow():
+        wait = F.udf(lambda n: time.sleep(60) or n, "long")
+        return spark.range(0, 2, 1, 2).select(wait("id")).collect()
+
+    start = time.monotonic()
+    found = run_trials(spark, [lambda: spark.range(10).count(), slow, lambda: spark.range(20).count(), slow, slow, slow], budget_seconds=12)
+    assert found == {0: 10, 2: 20} and time.monotonic() - start < 30
+    assert spark.range(5).count() == 5
+    # Without any finished trial in time, the first to finish counts.
+    assert run_trials(spark, [lambda: spark.range(10).count()], budget_seconds=0) == {0: 10}

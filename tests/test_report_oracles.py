@@ -19,6 +19,7 @@ CASES = [
     (repair.merge_duplicate_customers, repair.MERGE_DUPLICATE_CUSTOMERS_SQL, ["master_index"]),
     (warehouse.taxi_demand_by_area_hour, warehouse.TAXI_DEMAND_BY_AREA_HOUR_SQL, ["pickup_geography_id", "pickup_hour"]),
     (warehouse.missing_translations, warehouse.MISSING_TRANSLATIONS_SQL, ["culture", "product_id"]),
+    (warehouse.product_descriptions, warehouse.PRODUCT_DESCRIPTIONS_SQL, ["product_id", "culture", "description"]),
     (events.latest_machine_readings_stream, events.LATEST_MACHINE_READINGS_STREAM_SQL, ["machine_id", "reading_name"]),
 ]
 

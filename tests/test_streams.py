@@ -11,7 +11,7 @@ from oracle import assert_same_rows
 
 from kauri.plans.events import hourly_ingestion_counts, late_event_report
 from kauri.streaming.events import (HOURLY_INGESTION_COUNTS_STREAM_SQL, MACHINE_HOURLY_READINGS_STREAM_SQL,
-                                    hourly_ingestion_counts_stream, machine_hourly_readings_stream)
+                                    event_stream, hourly_ingestion_counts_stream, machine_hourly_readings_stream, run_until_caught_up)
 
 
 def _as_set(df, cols):
@@ -62,3 +62,24 @@ def test_streams_count_every_event_in_any_landing_order(spark, small_root):
     rows.where("part < 60").repartition(60, "part").drop("part").write.mode("append").parquet(path)
     assert_same_rows(hourly_ingestion_counts_stream(spark, root), HOURLY_INGESTION_COUNTS_STREAM_SQL, small_root)
     assert_same_rows(machine_hourly_readings_stream(spark, root), MACHINE_HOURLY_READINGS_STREAM_SQL, small_root)
+
+
+def test_lost_progress_counts_nothing_twice(spark, small_root, tmp_path):
+    """Sixty files in several batches, some of them merged; then the stream starts anew with another checkpoint folder."""
+    root, path = str(tmp_path / "source"), str(tmp_path / "source" / "machine_events.parquet")
+    spark.read.parquet(os.path.join(small_root, "machine_events.parquet")).repartition(60).write.parquet(path)
+    stream = event_stream(spark, root).select("machine_id")
+
+    def count(rows):
+        return rows.groupBy("machine_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def add_up(rows):
+        return rows.groupBy("machine_id").agg(F.sum("n").alias("n"))
+
+    want = _as_set(count(spark.read.parquet(path)), ["machine_id", "n"])
+    limited = spark.readStream.schema(stream.schema).option("maxFilesPerTrigger", 7).parquet(path)
+    for checkpoint in ("first", "first", "second"):
+        got = run_until_caught_up(limited, count, add_up, str(tmp_path / "sink"), str(tmp_path / checkpoint), "counts", merge_every=3)
+        assert _as_set(got, ["machine_id", "n"]) == want
+    merged = spark.read.parquet(str(tmp_path / "sink")).where("merged = 'true'").select("progress", "batch_id").distinct().count()
+    assert merged == 6
