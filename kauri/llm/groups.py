@@ -1,7 +1,8 @@
-"""Building blocks for jobs that compare rows: bounded groups and lineage cuts."""
+"""Building blocks for jobs that compare rows: bounded groups, lineage cuts and columns with clashing names."""
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,23 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def own_columns(*names: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Decorate a function from documents to documents that adds columns ``names`` on its way.
+
+    Columns of the documents that have such a name are given another one meanwhile.
+    """
+    def decorate(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(work)
+        def wrapper(docs: DataFrame, *args: object, **options: object) -> DataFrame:
+            taken = {c.lower() for c in docs.columns}
+            free = (name for i in range(2 * len(taken) + 1) if (name := f"_column_{i}") not in taken)
+            other = {c: next(free) for c in docs.columns if c.lower() in names}
+            result = work(docs.withColumnsRenamed(other), *args, **options)
+            return result.withColumnsRenamed({new: old for old, new in other.items()})
+        return wrapper
+    return decorate
+
+
 def block_pairs(rows: DataFrame, cell: list[str], member: str, block_rows: int) -> DataFrame:
     """Deal the members of every cell out so that each two of them meet in a bounded group.
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kauri.llm.groups import own_columns
 from kauri.sources.tables import read_table
 
 #: Families of ISO 639-1 codes. A language that is not listed is a family of its own.
@@ -177,6 +178,7 @@ def _fit_known(docs: DataFrame, fit_rows: int) -> LanguageModel | None:
     return fit_languages(docs, ~held_out() & F.col("doc_id").isNotNull(), fit_rows)
 
 
+@own_columns("_language")
 def known_language_only(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """``docs`` without the documents whose language can't be told: null texts and texts without a letter.
 

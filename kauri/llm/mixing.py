@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kauri.llm.groups import settle
+from kauri.llm.groups import own_columns, settle
 from kauri.sources.tables import read_table
 
 #: Weights given to the sources in turn, and words of the mix by words of the corpus.
@@ -130,6 +130,7 @@ def _place(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
+@own_columns("_at", "_place", "_size", "_words", "repeats", "first_words")
 def mixed_documents(docs: DataFrame, seed: int = SEED, **options: float) -> DataFrame:
     """The mix itself, with the columns of ``docs``: every text as often as :func:`mix` takes it.
 

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kauri.llm.groups import own_columns
 from kauri.sources.tables import read_table
 
 #: What is personal data by its form alone, in the order in which spans with the same start are listed.
@@ -189,6 +190,7 @@ def find_spans(docs: DataFrame, min_probability: float = MIN_PROBABILITY) -> Dat
         f"transform(array({_base_spans(text)}), base -> struct(base as base, array_sort(concat(base, {more})) as spans))[0]"))
 
 
+@own_columns("_found")
 def redact(docs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, such as ``<email>``.
 

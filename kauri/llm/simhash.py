@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kauri.llm.components import components
-from kauri.llm.groups import block_pairs, map_groups, settle
+from kauri.llm.groups import block_pairs, map_groups, own_columns, settle
 from kauri.sources.tables import read_table
 
 #: Words per shingle and the most bits in which linked fingerprints differ.
@@ -210,6 +210,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@own_columns("_fp", "_kept", "_kept_id")
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document left of every group of near duplicates: the one with the smallest doc_id.
 

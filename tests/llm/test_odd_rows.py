@@ -60,3 +60,15 @@ def test_vectors_with_null_components_link_with_nothing(spark):
     got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {
         1: (1, 1), 2: (0, 2), 3: (1, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (0, 7)}
+
+
+@pytest.mark.parametrize("stage", [language.known_language_only, simhash.keep_one_of_each, pii.redact, mixing.mixed_documents])
+def test_columns_with_clashing_names_stay_as_they_are(spark, stage):
+    names = ["_fp", "_kept", "_kept_id", "_At", "_place", "_size", "_words", "repeats", "first_words", "_found", "_language", "_column_0"]
+    rows = [(i, f"Call {word} on +64 21 555 0{100 + i} please " * 3, "en", "web", *[i * 100 + n for n in range(len(names))])
+            for i, word in enumerate(("Anna", "the office", "nobody"), 1)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    got = stage(docs)
+    assert got.columns == docs.columns
+    found = got.select("doc_id", *names).distinct().collect()
+    assert found and all(list(r)[1:] == [r["doc_id"] * 100 + n for n in range(len(names))] for r in found)
