@@ -57,23 +57,26 @@ def split_train_test(spark: SparkSession, root: str, target: str = "channel") ->
     return lines.select(*SALES_COLUMNS, prepare.split_column(lines).alias("split"))
 
 
+def _fitted_imputation(spark: SparkSession, root: str) -> list[prepare.Imputation]:
+    """Fill values fitted on all sales lines, of which only the numeric columns are read."""
+    lines = prepare.materialized_lines(spark, root, prepare.NUMERIC_FEATURES)
+    return prepare.choose_imputation(lines, prepare.NUMERIC_FEATURES)
+
+
 def imputation_plan(spark: SparkSession, root: str) -> DataFrame:
     """Fill strategy, skew and fitted value for each numeric feature column."""
-    lines = prepare.materialized_lines(spark, root)
-    return prepare.imputation_table(spark, prepare.choose_imputation(lines, prepare.NUMERIC_FEATURES))
+    return prepare.imputation_table(spark, _fitted_imputation(spark, root))
 
 
 def impute_features(spark: SparkSession, root: str) -> DataFrame:
     """Every sales line with missing numeric features filled by the fitted values."""
-    lines = prepare.materialized_lines(spark, root)
-    filled = prepare.impute(lines, prepare.choose_imputation(lines, prepare.NUMERIC_FEATURES))
+    filled = prepare.impute(typed_lines(spark, root), _fitted_imputation(spark, root))
     return filled.select(*SALES_COLUMNS)
 
 
 def fill_missing_dates(spark: SparkSession, root: str) -> DataFrame:
     """Every sales line with missing order and ship dates set to each column's most frequent date."""
-    lines = prepare.materialized_lines(spark, root)
-    return prepare.fill_dates(lines, DATE_FEATURES).select(*SALES_COLUMNS)
+    return prepare.fill_dates(typed_lines(spark, root), DATE_FEATURES).select(*SALES_COLUMNS)
 
 
 def featurize_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -81,9 +84,7 @@ def featurize_orders(spark: SparkSession, root: str) -> DataFrame:
     from kauri.ml.search import featurizer
     from pyspark.ml import Pipeline
 
-    lines = prepare.materialized_lines(spark, root)
-    prepared = prepare.fill_dates(prepare.impute(lines, prepare.choose_imputation(lines, prepare.NUMERIC_FEATURES)),
-                                  DATE_FEATURES)
+    prepared = prepare.fill_dates(prepare.impute(typed_lines(spark, root), _fitted_imputation(spark, root)), DATE_FEATURES)
     features = [c for c, role in prepare.feature_roles(prepared, "", keep=("row_id",)) if role == "feature"]
     model = Pipeline(stages=featurizer(prepared, features)).fit(prepared)
     return model.transform(prepared).select("order_number", "features")

@@ -37,8 +37,8 @@ def typed_lines_with_row_id(spark: SparkSession, root: str) -> DataFrame:
     return refine(land_raw(raw, keep=("row_id",)), keep=("row_id",))
 
 
-def materialized_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed lines with row ids, parsed once and checkpointed for multi-pass fitting.
+def materialized_lines(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Typed lines, or only their given columns, parsed once and checkpointed for multi-pass fitting.
 
     Fitting statistics takes several passes over the lines; the checkpoint
     in the cluster's shared checkpoint folder makes them read the parsed
@@ -46,7 +46,8 @@ def materialized_lines(spark: SparkSession, root: str) -> DataFrame:
     so a lost executor only recomputes from the checkpoint.
     """
     checkpoint_root(spark)
-    return typed_lines_with_row_id(spark, root).checkpoint(eager=True)
+    lines = typed_lines_with_row_id(spark, root)
+    return (lines.select(*columns) if columns else lines).checkpoint(eager=True)
 
 
 def class_balance(df: DataFrame, target: str, limit: float = IMBALANCE_LIMIT) -> DataFrame:
@@ -144,27 +145,36 @@ class Imputation:
     fill: object | None
 
 
-def exact_median(df: DataFrame, c: str, accuracy: int = 100000) -> float | None:
-    """Exact median of a numeric column without gathering the whole column.
+def exact_median(df: DataFrame, c: str, accuracy: int = 10000) -> float | None:
+    """Exact median of a numeric column without gathering or sorting the column.
 
-    An approximate quantile summary brackets the two middle ranks; only the
-    distinct values inside that narrow bracket, counted first, are ordered to
-    find them exactly. The median of an even count is the midpoint of the two
-    middle values.
+    Two approximate quantiles enclose the middle rank, and counting the values
+    around them tells where it lies: on one of the two, or in a range between
+    them that holds a small part of the values. The range is narrowed in this
+    way until at most ``accuracy`` values are left, which are sorted. The median
+    of an even count is the midpoint of the two middle values.
     """
-    vals = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
-    eps = 2.0 / accuracy
-    row = vals.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("b")).first()
-    n = row["n"]
+    v = F.col("v")
+    values = df.select(F.col(c).cast("double").alias("v")).where(v.isNotNull())
+    n = values.count()
     if not n:
         return None
-    lo, hi = row["b"]
-    below = vals.where(F.col("v") < F.lit(lo)).count()
-    counts = vals.where(F.col("v").between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = counts.withColumn("_up_to", F.sum("_n").over(W.orderBy("v")))
-    middle = ranked.agg(*(F.min(F.when(F.col("_up_to") > k - below, F.col("v"))) for k in ((n - 1) // 2, n // 2))).first()
-    return (middle[0] + middle[1]) / 2
+    inside, size, rank, lower = values, n, (n - 1) // 2, None
+    while lower is None and size > accuracy:
+        share, margin = (rank + 0.5) / size, 2 / accuracy
+        lo, hi = inside.select(F.percentile_approx(
+            "v", [max(0.0, share - margin), min(1.0, share + margin)], accuracy)).first()[0]
+        ranges = [(v < lo, None), (v == lo, lo), ((v > lo) & (v < hi), None), ((v == hi) & (v > lo), hi), (v > hi, None)]
+        counts = inside.agg(*[F.count_if(part) for part, _ in ranges]).first()
+        for (part, value), count in zip(ranges, counts):
+            if rank < count:
+                inside, size, lower = inside.where(part), count, value
+                break
+            rank -= count
+    if lower is None:
+        lower = inside.select(F.sort_array(F.collect_list("v"))[rank]).first()[0]
+    up_to, following = values.agg(F.count_if(v <= lower), F.min(F.when(v > lower, v))).first()
+    return lower if up_to > n // 2 else (lower + following) / 2
 
 
 def mode_value(df: DataFrame, c: str) -> object | None:

@@ -6,6 +6,8 @@ database declares; the jobs below enforce them after the fact over Parquet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -135,14 +137,41 @@ def _violation(check: str, rule, detail=None) -> "F.Column":
                     (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
 
 
-def _row_violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
+def _with_position(df: DataFrame) -> DataFrame:
+    """The table with ``_at``, each row's file and place in it, which tells repeated rows apart."""
+    return df.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                   F.col("_metadata.row_index").alias("row")).alias("_at"))
+
+
+def _broken_keys(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """(table_name, _at, v): each key and reference that a row of the table breaks.
+
+    Only row positions and key values are shuffled, never whole rows.
+    """
+    df = tables[name]
+    keys = df.select("_at", F.explode(F.array(*[
+        F.struct(F.lit("+".join(cols)).alias("rule"), key_text(df, cols).alias("detail"))
+        for cols in UNIQUE_KEYS[name]])).alias("k")).select("_at", "k.rule", "k.detail")
+    repeated = keys.groupBy("rule", "detail").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    broken = keys.join(repeated, ["rule", "detail"], "left_semi").select(
+        "_at", _violation("check_unique_keys", F.col("rule"), F.col("detail")).alias("v"))
+    for child, fk, parent, pk in FOREIGN_KEYS:
+        if child == name:
+            known = tables[parent].select(F.col(pk).alias("_known")).distinct()
+            orphans = (df.where(F.col(fk).isNotNull()).select("_at", F.col(fk).alias("_fk"))
+                       .join(known, F.col("_fk") == F.col("_known"), "left_anti"))
+            broken = broken.unionByName(orphans.select(
+                "_at", _violation("check_foreign_keys", fk, F.col("_fk")).alias("v")))
+    return broken.select(F.lit(name).alias("table_name"), "_at", "v")
+
+
+def _row_violations(df: DataFrame, name: str, broken_keys: DataFrame) -> DataFrame:
     """The table with ``_violations``: every rule, key and reference a row breaks.
 
     Each entry holds the check, the rule and, for keys and references, the
     offending value, so that counts per duplicated key value come from the
     flagged rows themselves.
     """
-    df = tables[name]
     found = [F.when(fails(F.expr(r.predicate)), _violation("check_order_rules", r.name))
              for r in CHECK_RULES.get(name, [])]
     if name == "order_customers":
@@ -150,42 +179,33 @@ def _row_violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
                   for c in CUSTOMER_NOT_NULL]
         found += [F.when(F.char_length(F.col(c)) > n, _violation("check_customer_columns", f"max_length:{c}"))
                   for c, n in CUSTOMER_MAX_LENGTH.items()]
-    helper = []
-    for cols in UNIQUE_KEYS.get(name, []):
-        kcol = f"_key_{'_'.join(cols)}"
-        df = df.withColumn(kcol, key_text(df, cols))
-        dups = (df.groupBy(kcol).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-                .select(kcol, F.lit(True).alias(f"_dup{kcol}")))
-        df = df.join(dups, kcol, "left")
-        helper += [kcol, f"_dup{kcol}"]
-        found.append(F.when(F.col(f"_dup{kcol}"), _violation("check_unique_keys", "+".join(cols), F.col(kcol))))
-    for child, fk, parent, pk in FOREIGN_KEYS:
-        if child != name:
-            continue
-        flag = f"_found_{fk}"
-        keys = tables[parent].select(F.col(pk).alias(f"_pk_{fk}")).distinct().withColumn(flag, F.lit(True))
-        df = df.join(keys, F.col(fk) == F.col(f"_pk_{fk}"), "left").drop(f"_pk_{fk}")
-        helper.append(flag)
-        found.append(F.when(F.col(fk).isNotNull() & F.col(flag).isNull(),
-                            _violation("check_foreign_keys", fk, F.col(fk))))
-    violations = F.filter(F.array(*found), lambda x: x.isNotNull()) if found else \
-        F.array().cast("array<struct<check:string,rule:string,detail:string>>")
-    return df.withColumn("_violations", violations).drop(*helper)
+    none = F.array().cast("array<struct<check:string,rule:string,detail:string>>")
+    own = F.filter(F.array(*found), lambda x: x.isNotNull()) if found else none
+    keys = broken_keys.where(F.col("table_name") == name).select("_at", "_broken")
+    return (df.join(keys, "_at", "left")
+            .select(*[c for c in df.columns if c != "_at"],
+                    F.concat(own, F.coalesce("_broken", none)).alias("_violations")))
 
 
 def validate_order_entry(spark: SparkSession, root: str) -> DataFrame:
     """Run every order-entry check, log each violation, and publish clean tables.
 
-    Each input table is scanned once: every row gets the list of rules, keys
-    and references it breaks, and is written, in one pass, either to the
-    quarantine or to the clean part of a new validated version, committed for
-    all five tables together. The error log (one row per violation) and the
-    returned counts per (check, table, rule) are read back from the written
-    rows; a duplicated key counts once per distinct key value, every other
-    rule once per row.
+    Broken keys and references are found first, on row positions and key
+    values alone, and written to a table of their own. Joined to it once, every
+    row gets the list of all it breaks and goes either to the quarantine or to
+    the clean part of a new validated version, committed for all five tables
+    together. Since the size of the written table is known, whole rows are not
+    shuffled unless very many are faulty. The error log (one row per violation)
+    and the returned counts per (check, table, rule) are read back from the
+    written rows; a duplicated key counts once per distinct key value, every
+    other rule once per row.
     """
-    tables = _tables(spark, root)
-    flagged = {name: _row_violations(tables, name).withColumn(
+    tables = {name: _with_position(df) for name, df in _tables(spark, root).items()}
+    broken_keys = reduce(DataFrame.unionByName, [_broken_keys(tables, name) for name in ORDER_TABLES])
+    keys_path = layer_path(spark, "order_entry/broken_keys", new_run_id())
+    replace_table(broken_keys.groupBy("table_name", "_at").agg(F.collect_list("v").alias("_broken")), keys_path)
+    broken_keys = spark.read.parquet(keys_path)
+    flagged = {name: _row_violations(tables[name], name, broken_keys).withColumn(
         "state", F.when(F.size("_violations") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
         for name in ORDER_TABLES}
     out_root = layer_path(spark, "order_entry/validated", source_key(root))

@@ -337,9 +337,9 @@ def date_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales, transactions and active customers from year down to day, with totals.
 
     The lines are read once and summed per (day, customer index). Sums roll up
-    from daily sums; distinct customers cannot be summed, so they roll up from
-    the distinct (day, customer name) pairs. Neither rollup expands the fact
-    lines themselves.
+    from daily sums. Distinct customers cannot be summed, but bitmaps of them can
+    be merged: a name is the bit of its lowest customer index, each day has one
+    bitmap for every 32,768 customers, and the higher levels combine those.
     """
     star = Star.load(spark, root)
     keys = [F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
@@ -351,13 +351,17 @@ def date_rollup_sales(spark: SparkSession, root: str) -> DataFrame:
     sums = daily.rollup("year", "quarter", "month", "day").agg(
         F.sum("s").alias("total_sales"), F.sum("n").alias("total_transactions"),
         F.grouping_id().alias("gid"))
-    names = star.customers.select(F.col("customer_index").alias("customer_name_index"), "customer_names")
-    pairs = (per_customer_day.select("year", "quarter", "month", "day", "customer_name_index")
-             .join(names, "customer_name_index", "inner")
-             .select("year", "quarter", "month", "day", F.struct(F.col("customer_names").alias("v")).alias("c"))
-             .distinct())
-    counts = pairs.rollup("year", "quarter", "month", "day").agg(
-        F.count_distinct("c").alias("customers_with_sales"), F.grouping_id().alias("gid"))
+    customers = star.customers.select(F.col("customer_index").alias("customer_name_index"), "customer_names")
+    bits = customers.groupBy(F.col("customer_names").alias("name")).agg(F.min("customer_name_index").alias("bit"))
+    numbered = customers.join(bits, F.col("customer_names").eqNullSafe(F.col("name"))).select("customer_name_index", "bit")
+    parts = ["year", "quarter", "month", "day"]
+    seen = (per_customer_day.join(numbered, "customer_name_index")
+            .groupBy(*parts, F.bitmap_bucket_number("bit").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("seen")))
+    levels = seen.groupingSets([[*parts[:n], "bucket"] for n in range(len(parts) + 1)], *parts, "bucket").agg(
+        F.bitmap_or_agg("seen").alias("seen"), F.grouping_id().alias("gid"))
+    counts = levels.groupBy(*parts, F.shiftright("gid", 1).alias("gid")).agg(
+        F.sum(F.bitmap_count("seen")).alias("customers_with_sales"))
     cond = sums["gid"] == counts["gid"]
     for k in ["year", "quarter", "month", "day"]:
         cond = cond & sums[k].eqNullSafe(counts[k])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 import time
 
 import pytest
@@ -68,6 +69,15 @@ def test_small_skewed_column_takes_the_median(spark):
     assert prepare.mode_value(df, "x") == 1.0
 
 
+@pytest.mark.parametrize("values", [
+    [7.0], [1.0, 2.0], [5.0] * 400 + [9.0] * 400, [float(v * v % 1009) for v in range(3000)],
+    [-1e300, 1e300] + [float(v) for v in range(501)], [0.0] * 999 + [float(v) for v in range(1000)],
+], ids=["one", "two", "two values", "many", "far apart", "half equal"])
+def test_median_is_exact_when_its_range_is_narrowed(spark, values):
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    assert prepare.exact_median(df, "x", accuracy=20) == statistics.median(values)
+
+
 def test_imputation_plan_matches_pandas(spark, medium_root, lines_pdf):
     got = {r["column_name"]: r for r in jobs.imputation_plan(spark, medium_root).collect()}
     for c in prepare.NUMERIC_FEATURES:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from kauri.plans import order_entry, warehouse
+from kauri.sources.lake import layer_path, read_if_present
 from oracle import assert_same_rows
 
 CASES = [
@@ -57,3 +61,42 @@ def test_validation_counts_match_the_individual_checks(spark, medium_root):
         clean["order_headers"].count()
     bad_headers = order_entry.check_order_rules(spark, medium_root).where(F.col("table_name") == "order_headers")
     assert quarantined >= bad_headers.select("row_id", "rowguid").distinct().count()
+
+
+def test_error_log_names_every_violation(spark, small_root, tmp_path):
+    """One row per broken rule, key or reference; rows equal in all columns are told apart."""
+    moment = dt.datetime(2024, 1, 2)
+    fixed = {"order_date": moment, "due_date": moment, "modified_date": moment, "sell_start_date": moment, "status": 1,
+             "sub_total": Decimal(1), "tax_amt": Decimal(1), "freight": Decimal(1), "order_qty": 1, "unit_price": Decimal(1),
+             "unit_price_discount": Decimal(0), "list_price": Decimal(1), "standard_cost": Decimal(1),
+             "password_hash": "made up", "password_salt": "made up"}
+    rows = {
+        "product_categories": [{"product_category_id": 1, "name": "Bikes", "rowguid": "a"},
+                               {"product_category_id": 2, "name": "BIKES ", "rowguid": "b", "parent_product_category_id": 9}],
+        "catalog_products": [{"product_id": 1, "name": "Tyre", "product_number": "T", "rowguid": "a", "product_category_id": 1}],
+        "order_customers": [{"customer_id": 1, "rowguid": "a", "title": "Professor"}],
+        "order_headers": [{"sales_order_id": 1, "rowguid": "a", "customer_id": 1},
+                          {"sales_order_id": 2, "rowguid": "b", "customer_id": 5, "status": 9}],
+        "order_details": [{"sales_order_id": 1, "sales_order_detail_id": 1, "rowguid": "a", "product_id": 1},
+                          {"sales_order_id": 1, "sales_order_detail_id": 1, "rowguid": "a", "product_id": 1},
+                          {"sales_order_id": 1, "sales_order_detail_id": 2, "rowguid": "c", "product_id": 1}],
+    }
+    for name, given in rows.items():
+        schema = spark.read.parquet(os.path.join(small_root, f"{name}.parquet")).schema
+        spark.createDataFrame([tuple({**fixed, **row}.get(c) for c in schema.names) for row in given], schema).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    log = layer_path(spark, "order_entry", "error_log")
+    before = read_if_present(spark, log)
+    seen = Counter() if before is None else Counter(r["error_message"] for r in before.collect())
+    order_entry.validate_order_entry(spark, str(tmp_path))
+    added = Counter(r["error_message"] for r in spark.read.parquet(log).collect()) - seen
+    assert added == Counter({
+        "product_categories: name: row 1 value bikes": 1, "product_categories: name: row 2 value bikes": 1,
+        "product_categories: parent_product_category_id: row 2 value 9": 1,
+        "order_customers: max_length:title: row 1": 1,
+        "order_headers: CK_SalesOrderHeader_Status: row 2": 1, "order_headers: customer_id: row 2 value 5": 1,
+        "order_details: sales_order_id+sales_order_detail_id: row 1 value 1|1": 2, "order_details: rowguid: row 1 value a": 2,
+    })
+    clean = order_entry.clean_order_tables(spark, str(tmp_path))
+    assert {name: df.count() for name, df in clean.items()} == {
+        "order_headers": 1, "order_details": 1, "order_customers": 0, "catalog_products": 1, "product_categories": 0}
