@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
+from pyspark.sql.window import Window as W
 
 from kauri.ml import prepare
 from kauri.ml.search import (load_model, register_model, search, trials_frame, write_predictions)
@@ -158,15 +159,35 @@ def score_channel(lines: DataFrame, model: PipelineModel) -> DataFrame:
         "order_number", "channel", F.col("predicted_label").alias("predicted_channel"))
 
 
-def batch_predict_channel(spark: SparkSession, root: str) -> DataFrame:
-    """Score every labelled sales line with the latest saved channel model."""
+def _channel_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The latest saved channel model for this source; if there is none yet, one is searched for first."""
     name = _model_name(CHANNEL_MODEL, root)
     try:
-        model = load_model(spark, name)
+        return load_model(spark, name)
     except LookupError:
         _run_search(spark, root, "channel", "classification", CHANNEL_MODEL)
-        model = load_model(spark, name)
-    return write_predictions(spark, score_channel(typed_lines(spark, root), model), f"{name}.batch_predictions")
+        return load_model(spark, name)
+
+
+def batch_predict_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Score every labelled sales line with the latest saved channel model."""
+    scored = score_channel(typed_lines(spark, root), _channel_model(spark, root))
+    return write_predictions(spark, scored, f"{_model_name(CHANNEL_MODEL, root)}.batch_predictions")
+
+
+def confusion_shares(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """Lines per pair of true and predicted class, and their shares of either class."""
+    pairs = scored.groupBy(actual, predicted).agg(F.count(F.lit(1)).alias("lines"))
+    return pairs.select("*", *[(F.col("lines") / F.sum("lines").over(W.partitionBy(c))).alias(name) for c, name in (
+        (actual, "share_of_channel"), (predicted, "share_of_predicted"))])
+
+
+def channel_prediction_quality(spark: SparkSession, root: str) -> DataFrame:
+    """True against predicted channels of the held-out sales lines, to see which channels the saved model confuses."""
+    model = _channel_model(spark, root)
+    lines = prepare.typed_lines_with_row_id(spark, root).where(F.col("channel").isNotNull())
+    test = lines.where(prepare.split_column(lines) == "test")
+    return confusion_shares(score_channel(test, model), "channel", "predicted_channel")
 
 
 # Reference SQL (DuckDB dialect) for the preparation steps with exact results.

@@ -6,6 +6,7 @@ database declares; the jobs below enforce them after the fact over Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.window import Window as W
 
 from kauri.operators.quality import (CheckRule, apply_defaults, check_columns, check_rules, duplicate_keys,
                                      fails, key_text, missing_references)
+from kauri.operators.ranking import number_rows
 from kauri.session import checkpoint_root, new_run_id
 from kauri.sources.lake import latest_version, layer_path, publish, read_published, replace_table, source_key
 from kauri.sources.tables import read_table
@@ -247,9 +249,11 @@ def clean_order_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             .drop("state", "_violations") for name in ORDER_TABLES}
 
 
-def fill_order_header_defaults(headers: DataFrame) -> DataFrame:
+def fill_order_header_defaults(headers: DataFrame, others: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Load order headers, filling each omitted defaulted column with its declared default.
 
+    ``others`` are the columns without a default that are loaded too.
+
     Load time is one value for the whole load; each row gets a new random
     identifier. Columns present in the input keep their values, nulls included.
     """
@@ -264,29 +268,15 @@ def fill_order_header_defaults(headers: DataFrame) -> DataFrame:
         "rowguid": F.expr("uuid()"),
         "modified_date": F.localtimestamp(),
     }
-    order = ["sales_order_id"] + ORDER_HEADER_DEFAULT_COLUMNS + ["customer_id"]
+    order = ["sales_order_id"] + ORDER_HEADER_DEFAULT_COLUMNS + list(others)
     return apply_defaults(headers, defaults, order)
 
 
 def assign_order_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Surrogate ids 1, 2, 3, ... for distinct order numbers in code-point order.
-
-    Distinct numbers are range-partitioned and numbered within each partition;
-    partition sizes then give each partition its offset. No step gathers all
-    numbers into one task. The numbered partitions are checkpointed so that
-    the sampled range bounds are fixed before the offsets are computed.
-    """
-    checkpoint_root(spark)
+    """Surrogate ids 1, 2, 3, ... for distinct order numbers in code-point order."""
     numbers = (read_table(spark, root, "sales_orders").select("order_number")
                .where(F.col("order_number").isNotNull()).distinct())
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    ranged = numbers.repartitionByRange(n_parts, "order_number").withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(W.partitionBy("_part").orderBy("order_number"))).checkpoint()
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(W.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .select("order_number", (F.col("_offset") + F.col("_local")).cast("bigint").alias("sales_order_id")))
+    return number_rows(numbers, ["order_number"], "sales_order_id")
 
 
 def cascade_delete_orders(spark: SparkSession, root: str, status: int = 6) -> DataFrame:

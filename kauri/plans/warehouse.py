@@ -149,6 +149,34 @@ def missing_translations(spark: SparkSession, root: str) -> DataFrame:
                     "product_id", "product_name", F.coalesce("s", F.lit(0)).cast("decimal(38,6)").alias("net_sales")))
 
 
+def product_feed_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Every product in every catalogue language, described in English where a translation is missing.
+
+    A model's descriptions are one short map from language to text, so that each
+    product meets its texts in one join. Of several texts in one language the one
+    with the lowest id counts; blank texts don't count.
+    """
+    culture = F.lower(F.rtrim("culture"))
+    links = read_table(spark, root, "model_description_links")
+    models = read_table(spark, root, "product_models").select("product_model_id", F.col("name").alias("product_model"))
+    written = read_table(spark, root, "model_descriptions").where(trimmed("description") != "").select("product_description_id", "description")
+    texts = (links.join(written, "product_description_id").groupBy("product_model_id", culture.alias("culture"))
+             .agg(F.min_by("description", "product_description_id").alias("description"))
+             .groupBy("product_model_id").agg(F.map_from_entries(F.collect_list(F.struct("culture", "description"))).alias("texts")))
+    paths = reachable_categories(spark, read_table(spark, root, "product_categories")).select(
+        "product_category_id", F.col("path").alias("category_path"))
+    products = read_table(spark, root, "catalog_products").select(
+        "product_id", F.col("name").alias("product_name"), "list_price", "product_model_id", "product_category_id")
+    every = links.select(F.collect_set(culture)).scalar()
+    feed = (products.join(models.join(texts, "product_model_id", "left"), "product_model_id", "left")
+            .join(paths, "product_category_id", "left").withColumn("culture", F.explode(every)))
+    own, english = F.try_element_at("texts", F.col("culture")), F.try_element_at("texts", F.lit("en"))
+    return feed.select(
+        "culture", "product_id", "product_name", "product_model", "category_path", "list_price",
+        F.coalesce(own, english).alias("description"),
+        F.when(own.isNotNull(), F.col("culture")).when(english.isNotNull(), F.lit("en")).alias("description_culture"))
+
+
 # Reference SQL (DuckDB dialect).
 TAXI_DEMAND_BY_AREA_HOUR_SQL = """
 SELECT pickup_geography_id, CASE WHEN pickup_time_id BETWEEN 0 AND 86399 THEN pickup_time_id // 3600 END AS pickup_hour,
@@ -223,3 +251,20 @@ SELECT w.product_category_id,
    WHERE up.ancestor_id = w.product_category_id), 0) AS DECIMAL(38,6)) AS net_sales
 FROM walk w
 """
+
+PRODUCT_FEED_BY_LANGUAGE_SQL = _WALK + """
+, languages AS (SELECT DISTINCT lower(rtrim(culture)) AS culture FROM model_description_links),
+texts AS (
+  SELECT l.product_model_id, lower(rtrim(l.culture)) AS culture, arg_min(d.description, d.product_description_id) AS description
+  FROM model_description_links l JOIN model_descriptions d USING (product_description_id)
+  JOIN product_models m ON m.product_model_id = l.product_model_id
+  WHERE trim(d.description) <> '' GROUP BY 1, 2)
+SELECT g.culture, p.product_id, p.name AS product_name, m.name AS product_model, w.path AS category_path, p.list_price,
+       coalesce(t.description, e.description) AS description,
+       CASE WHEN t.description IS NOT NULL THEN g.culture WHEN e.description IS NOT NULL THEN 'en' END AS description_culture
+FROM catalog_products p CROSS JOIN languages g
+LEFT JOIN product_models m ON m.product_model_id = p.product_model_id
+LEFT JOIN walk w ON w.product_category_id = p.product_category_id
+LEFT JOIN texts t ON t.product_model_id = p.product_model_id AND t.culture = g.culture
+LEFT JOIN texts e ON e.product_model_id = p.product_model_id AND e.culture = 'en'
+"""

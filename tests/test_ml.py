@@ -117,6 +117,11 @@ def test_channel_classifier_beats_the_majority_class(spark, medium_root):
     trials = jobs.model_trial_results(spark, medium_root).toPandas()
     assert 1 <= len(trials) <= 10 and trials["is_best"].sum() == 1
     assert trials.loc[trials["is_best"], "metric"].iloc[0] == trials["metric"].max()
+    quality = jobs.channel_prediction_quality(spark, medium_root).toPandas()
+    assert quality["lines"].sum() == len(pdf)
+    assert dict(quality.set_index(["channel", "predicted_channel"])["lines"]) == dict(pdf.groupby(["channel", "predicted_channel"]).size())
+    assert quality.groupby("channel")["share_of_channel"].sum().tolist() == pytest.approx([1.0] * pdf["channel"].nunique())
+    assert quality.groupby("predicted_channel")["share_of_predicted"].sum().tolist() == pytest.approx([1.0] * pdf["predicted_channel"].nunique())
     first = jobs.batch_predict_channel(spark, medium_root).toPandas()
     again = jobs.batch_predict_channel(spark, medium_root).toPandas()
     key = ["order_number", "channel", "predicted_channel"]

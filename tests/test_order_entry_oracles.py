@@ -9,8 +9,8 @@ from decimal import Decimal
 
 import pytest
 
-from kauri.plans import order_entry, warehouse
-from kauri.sources.lake import layer_path, read_if_present
+from kauri.plans import new_orders, order_entry, warehouse
+from kauri.sources.lake import layer_path, read_if_present, read_published, source_key
 from oracle import assert_same_rows
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     (order_entry.orders_with_customer_names, order_entry.ORDERS_WITH_CUSTOMER_NAMES_SQL, None),
     (order_entry.order_entry_daily_totals, order_entry.ORDER_ENTRY_DAILY_TOTALS_SQL, ["order_day"]),
     (order_entry.current_order_headers, order_entry.CURRENT_ORDER_HEADERS_SQL, ["sales_order_id"]),
+    (new_orders.enter_new_orders, new_orders.ENTER_NEW_ORDERS_SQL, ["request_id"]),
+    (warehouse.product_feed_by_language, warehouse.PRODUCT_FEED_BY_LANGUAGE_SQL, ["culture", "product_id"]),
     (warehouse.payment_analysis, warehouse.PAYMENT_ANALYSIS_SQL, ["payment_type"]),
     (warehouse.all_categories, warehouse.ALL_CATEGORIES_SQL, ["product_category_id"]),
     (warehouse.category_paths, warehouse.CATEGORY_PATHS_SQL, ["product_category_id"]),
@@ -100,3 +102,34 @@ def test_error_log_names_every_violation(spark, small_root, tmp_path):
     clean = order_entry.clean_order_tables(spark, str(tmp_path))
     assert {name: df.count() for name, df in clean.items()} == {
         "order_headers": 1, "order_details": 1, "order_customers": 0, "catalog_products": 1, "product_categories": 0}
+
+
+def test_new_orders_are_stored_whole_and_faulty_ones_set_aside(spark, medium_root):
+    entered = {r["sales_order_id"]: r for r in new_orders.enter_new_orders(spark, medium_root).collect()}
+    out = layer_path(spark, "order_entry/new_orders", source_key(medium_root))
+    headers, details, rejected = (read_published(spark, out, t) for t in ("order_headers", "order_details", "rejected_orders"))
+    stored = spark.read.parquet(os.path.join(medium_root, "order_headers.parquet"))
+    assert headers.columns == stored.columns
+    assert {r["sales_order_id"] for r in headers.collect()} == set(entered)
+    assert headers.where(" or ".join(f"{c} is null" for c in order_entry.ORDER_HEADER_DEFAULT_COLUMNS)).count() == 0
+    assert {r[0]: r[1] for r in details.groupBy("sales_order_id").count().collect()} == {
+        i: r["order_lines"] for i, r in entered.items() if r["order_lines"]}
+    assert details.select("sales_order_detail_id").distinct().count() == details.count()
+    requests = new_orders.order_requests(spark.read.parquet(os.path.join(medium_root, "landed_files.parquet"))).count()
+    assert rejected.where("size(faults) > 0").count() == requests - len(entered) > 0
+
+
+def test_reasons_against_made_up_orders(spark):
+    """The orders are made up for the test."""
+    lines = '"lines": [{"product_id": 1, "order_qty": 2, "unit_price": 1.5}]'
+    head = '"order_date": "2024-01-02T00:00:00", "due_date": "2024-01-03T00:00:00", "ship_method": "AIR"'
+    texts = [f'{{"request_id": 1, "customer_id": 1, {head}, {lines}}}', f'{{"request_id": 2, "customer_id": 1, {head}}}', "", "no order",
+             f'{{"request_id": 3, "customer_id": 8, {head}, "lines": [{{"product_id": 7, "order_qty": 0, "unit_price": -1}}, null]}}']
+    files = spark.createDataFrame([("a.jsonl", "\n".join(texts).encode()), ("b.csv", b"x")], "file_name string, content binary")
+    got = new_orders.judged_requests(new_orders.order_requests(files), spark.createDataFrame([(1,)], "customer_id long"),
+                                     spark.createDataFrame([(1,)], "product_id long"))
+    assert {r["line_number"]: r["faults"] for r in got.collect()} == {
+        1: [], 2: [],
+        4: [f"{c} is missing" for c in ("request_id", "order_date", "due_date", "customer_id", "ship_method")],
+        5: ["the customer does not exist", "a line lacks its product, quantity or price", "a quantity is not above 0",
+            "a price is below 0", "a product does not exist"]}
