@@ -88,3 +88,10 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
     if version is None:
         raise FileNotFoundError(f"nothing has been published under {root}")
     return spark.read.parquet(f"{root}/v={version}/{name}")
+
+
+def read_all_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Table ``name`` of all committed versions together, for versions that add to each other; None before the first."""
+    commits = read_if_present(spark, _commits_path(root))
+    versions = [] if commits is None else [r["version"] for r in commits.select("version").collect()]
+    return spark.read.parquet(*[f"{root}/v={v}/{name}" for v in versions]) if versions else None

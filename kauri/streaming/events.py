@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from kauri.plans.events import utc_hour
 from kauri.session import checkpoint_root
@@ -130,7 +131,37 @@ def latest_machine_readings_stream(spark: SparkSession, root: str) -> DataFrame:
     return run_until_caught_up(events, newest, newest, sink, checkpoint, f"latest_readings_{source_key(root)}")
 
 
+def machine_outages_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Times of more than six hours without an event of a machine, corrected as late events arrive.
+
+    Events within one block of six hours can't be an outage apart. So a batch keeps
+    only the first and last event of each machine and block, and outages are the
+    long gaps between one block's last event and the next one's first.
+    """
+    sink, checkpoint = _locations(spark, "event_blocks", root)
+
+    def combine(blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy("machine_id", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return combine(batch.select("machine_id", F.window("event_time", "6 hours").start.alias("block"),
+                                    F.col("event_time").alias("first"), F.col("event_time").alias("last")))
+
+    blocks = run_until_caught_up(event_stream(spark, root).select("machine_id", "event_time"), summarize, combine,
+                                 sink, checkpoint, f"event_blocks_{source_key(root)}")
+    before = F.lag("last").over(W.partitionBy("machine_id").orderBy("block"))
+    return (blocks.select("machine_id", before.alias("outage_start"), F.col("first").alias("outage_end"))
+            .where("outage_end > outage_start + INTERVAL 6 HOURS")
+            .withColumn("outage_seconds", F.expr("(unix_micros(outage_end) - unix_micros(outage_start)) div 1000000")))
+
+
 # Reference SQL (DuckDB dialect) for the final state of each stream.
+MACHINE_OUTAGES_STREAM_SQL = """
+WITH e AS (SELECT machine_id, event_time, lag(event_time) OVER (PARTITION BY machine_id ORDER BY event_time) AS before FROM machine_events)
+SELECT machine_id, before AS outage_start, event_time AS outage_end, (epoch_us(event_time) - epoch_us(before)) // 1000000 AS outage_seconds
+FROM e WHERE event_time > before + INTERVAL 6 HOUR
+"""
+
 LATEST_MACHINE_READINGS_STREAM_SQL = """
 SELECT DISTINCT machine_id, reading_name, event_id, reading, event_time FROM machine_events WHERE reading IS NOT NULL
 QUALIFY rank() OVER (PARTITION BY machine_id, reading_name ORDER BY event_time DESC, event_id DESC) = 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows
 
 from kauri.plans.events import hourly_ingestion_counts, late_event_report
-from kauri.streaming.events import (HOURLY_INGESTION_COUNTS_STREAM_SQL, MACHINE_HOURLY_READINGS_STREAM_SQL,
-                                    event_stream, hourly_ingestion_counts_stream, machine_hourly_readings_stream, run_until_caught_up)
+from kauri.streaming.events import (HOURLY_INGESTION_COUNTS_STREAM_SQL, MACHINE_HOURLY_READINGS_STREAM_SQL, MACHINE_OUTAGES_STREAM_SQL,
+                                    event_stream, hourly_ingestion_counts_stream, machine_hourly_readings_stream,
+                                    machine_outages_stream, run_until_caught_up)
 
 
 def _as_set(df, cols):
@@ -64,6 +66,25 @@ def test_streams_count_every_event_in_any_landing_order(spark, small_root):
     assert_same_rows(machine_hourly_readings_stream(spark, root), MACHINE_HOURLY_READINGS_STREAM_SQL, small_root)
 
 
+def test_outages_match_reference_sql(spark, medium_root, odd_root):
+    for root in (medium_root, odd_root):
+        assert_same_rows(machine_outages_stream(spark, root), MACHINE_OUTAGES_STREAM_SQL, root, ["machine_id", "outage_start"])
+
+
+def test_late_events_correct_outages(spark, tmp_path):
+    """Made-up events: a late one removes the first outage; exactly six hours is none."""
+    path = str(tmp_path / "machine_events.parquet")
+
+    def land(*hours):
+        times = [(1, dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)) for h in hours]
+        spark.createDataFrame(times, "machine_id long, event_time timestamp").coalesce(1).write.mode("append").parquet(path)
+        return sorted(r["outage_seconds"] // 3600 for r in machine_outages_stream(spark, str(tmp_path)).collect())
+
+    assert land(20, 1, 8) == [7, 12]
+    assert land(4, 26) == [12]
+    assert land(13) == [7]
+
+
 def test_lost_progress_counts_nothing_twice(spark, small_root, tmp_path):
     """Sixty files in several batches, some of them merged; then the stream starts anew with another checkpoint folder."""
     root, path = str(tmp_path / "source"), str(tmp_path / "source" / "machine_events.parquet")
