@@ -33,16 +33,27 @@ CANDIDATE_PATTERNS = {
     "person": r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++(?:\x20\p{Lu}\.)?(?:[\x20-]\p{Lu}\p{Ll}++){1,2}(?![\p{L}\p{N}])",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9_-])",
 }
-#: Words before a candidate that announce it, common first names, and prefixes of issued keys.
+#: Words before a candidate that announce it.
 CONTEXTS = {
-    "person": r"(?i)(?:\b(?:mr|mrs|ms|dr|prof|herr|frau|monsieur|madame|señor|señora|dear|contact|name|named|signed|author)\b[.:]?\x20*)$",
+    "person": r"(?i)\b(?:mr|mrs|ms|dr|prof|herr|frau|monsieur|madame|señor|señora|dear|contact|name|named|signed|author|written by|regards|"
+              r"sincerely|patient|customer|employee|tenant|colleague|husband|wife|son|daughter|brother|sister)[.:,]?\s*$",
     "secret": r"(?i)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key|credential)s?[\"']?\x20*[:=]\x20*[\"']?$",
 }
-GAZETTEERS = {
-    "person": r"^(?:Alice|Anna|Carlos|Charles|Claire|David|Elena|Emma|Hans|James|Jean|John|José|Juan|Julia|Karl|Laura|Lucas|Maria|María|"
-              r"Marie|Mary|Michael|Paul|Peter|Pierre|Robert|Sarah|Sophie|Thomas|William)\b",
-    "secret": r"^(?:sk|pk|ghp|gho|glpat|xoxb|xoxp|AKIA|ASIA|AIza|eyJ)[A-Za-z0-9_-]",
-}
+#: What people do or have, right after a name.
+FOLLOWING = (r"^,?\x20(?:(?:was|is|has)\x20)?(?:said|says|wrote|writes|told|asked|replied|explained|born|married|lives|lived|works|worked|called|"
+             r"moved|phoned|emailed)\b|^['’]s\x20(?:address|birthday|email|husband|wife|son|daughter|mother|father|passport|phone|salary)\b")
+#: Common first names in many countries.
+FIRST_NAMES = """
+Aaron Abdullah Adam Agnieszka Ahmed Aisha Ali Alice Amir Amit Ana Andrea Andrew Andrzej Angela Anita Anna Anthony Antonio Arjun
+Barbara Benjamin Brian Carlos Carmen Catherine Charles Christine Claire Daniel David Deepak Diego Dmitri Elena Elizabeth Emily Emma Eric
+Fatima Fernando Francesca Francisco Giulia Giuseppe Grace Hans Hassan Helen Hiroshi Ibrahim Igor Ingrid Irina Ivan Jacob James Jan Javier Jean
+Jennifer Jessica Joanna John Jorge José Joseph Juan Julia Karen Karl Katarzyna Kenji Kevin Khalid Krzysztof Lars Laura Leila Linda Lisa
+Lucas Lucia Luis Magdalena Manuel Marco Maria María Marie Mark Martin Mary Matthew Mehmet Michael Miguel Ming Mohammed Mustafa Nadia
+Natalia Nguyen Nicolas Nikolai Olga Oliver Omar Pablo Patricia Patrick Paul Pedro Peter Pierre Piotr Priya Rachel Rahul Rajesh Ravi Richard
+Robert Rosa Ryan Sandra Sanjay Sara Sarah Sergei Sofia Sophie Stefan Stephen Sunita Susan Svetlana Tatiana Thomas Tomasz Vijay
+Vladimir William Wei Yasmin Youssef Yuki Yusuf Zainab
+""".split()
+KEY_PREFIX = r"^(?:sk|pk|ghp|gho|glpat|xoxb|xoxp|AKIA|ASIA|AIza|eyJ)[A-Za-z0-9_-]"
 SHAPES = {"person": r"^(?:[\p{L}.]{2,12}[\x20-]){1,2}\p{L}{3,14}$", "secret": r"[0-9].*[A-Za-z].*[0-9].*[A-Za-z].*[0-9]"}
 
 LABELERS = ("shape", "gazetteer", "context")
@@ -102,8 +113,11 @@ def _candidates(text: str) -> str:
     kinds = []
     for i, (kind, pattern) in enumerate(CANDIDATE_PATTERNS.items(), len(BASE_PATTERNS)):
         before = f"substring({text}, greatest(1, s.start - {_CONTEXT_CHARS - 1}), least(s.start, {_CONTEXT_CHARS}))"
-        votes = (f"array(double(s.found rlike {_literal(SHAPES[kind])}), double(s.found rlike {_literal(GAZETTEERS[kind])}),"
-                 f" double({before} rlike {_literal(CONTEXTS[kind])}))")
+        listed, announced = f"s.found rlike {_literal(KEY_PREFIX)}", f"{before} rlike {_literal(CONTEXTS[kind])}"
+        if kind == "person":
+            listed = f"substring_index(translate(s.found, '-', ' '), ' ', 1) in ({', '.join(map(_literal, FIRST_NAMES))})"
+            announced += f" or substring({text}, s.end + 1, {_CONTEXT_CHARS}) rlike {_literal(FOLLOWING)}"
+        votes = f"array(double(s.found rlike {_literal(SHAPES[kind])}), double({listed}), double({announced}))"
         kinds.append(f"transform({_matches(text, pattern)}, s -> struct(s.start as start, {i} as place, s.end as end, '{kind}' as kind,"
                      f" {votes} as votes, least(4, int((s.end - s.start) / 8)) as size))")
     return f"concat({', '.join(kinds)})"
