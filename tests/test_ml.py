@@ -62,6 +62,20 @@ def test_split_is_repeatable_and_close_to_eighty_twenty(spark, medium_root):
     assert a.where(F.col("channel").isNull()).count() == 0
 
 
+def test_split_is_not_worked_out_again_in_every_pass(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "row_id").mapInArrow(count, "row_id long")
+    split = rows.select(prepare.split_column(rows).alias("split"))
+    before = passes.value
+    assert split.where("split = 'test'").count() == 200
+    assert passes.value == before + 1
+
+
 def test_small_skewed_column_takes_the_median(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 1, 2, 2, 3, 6]], "x double")
     (plan,) = prepare.choose_imputation(df, ["x"])
