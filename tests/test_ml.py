@@ -191,3 +191,11 @@ def test_slow_trials_are_stopped_and_finished_ones_kept(spark):
     assert spark.range(5).count() == 5
     # Without any finished trial in time, the first to finish counts.
     assert run_trials(spark, [lambda: spark.range(10).count()], budget_seconds=0) == {0: 10}
+
+
+def test_only_the_first_trial_goes_on_when_none_finished_in_time(spark):
+    def sleeping(seconds):
+        wait = F.udf(lambda n: time.sleep(seconds) or n, "long")
+        return lambda: len(spark.range(0, 1, 1, 1).select(wait("id")).collect())
+
+    assert run_trials(spark, [sleeping(8), sleeping(4), sleeping(4)], budget_seconds=0) == {0: 1}
