@@ -13,7 +13,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import functions as F
 
 from kauri.ml import jobs, prepare
-from kauri.ml.search import featurizer, fill_stage, run_trials
+from kauri.ml.search import _families, featurizer, fill_stage, run_trials
 from kauri.plans.star import typed_lines
 
 
@@ -199,3 +199,7 @@ def test_only_the_first_trial_goes_on_when_none_finished_in_time(spark):
         return lambda: len(spark.range(0, 1, 1, 1).select(wait("id")).collect())
 
     assert run_trials(spark, [sleeping(8), sleeping(4), sleeping(4)], budget_seconds=0) == {0: 1}
+
+
+def test_quick_classifiers_are_tried_first(spark):
+    assert [name for name, _, _ in _families("classification", "label")] == ["decision_tree", "random_forest", "logistic_regression"]
