@@ -203,3 +203,16 @@ def test_only_the_first_trial_goes_on_when_none_finished_in_time(spark):
 
 def test_quick_classifiers_are_tried_first(spark):
     assert [name for name, _, _ in _families("classification", "label")] == ["decision_tree", "random_forest", "logistic_regression"]
+
+
+def test_training_lines_are_not_stored_twice(spark, small_root, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def search(train, *_):
+        assert not train.is_cached
+        raise Seen
+
+    monkeypatch.setattr(jobs, "search", search)
+    with pytest.raises(Seen):
+        jobs.automl_classify_channel(spark, small_root)
