@@ -216,3 +216,8 @@ def test_training_lines_are_not_stored_twice(spark, small_root, monkeypatch):
     monkeypatch.setattr(jobs, "search", search)
     with pytest.raises(Seen):
         jobs.automl_classify_channel(spark, small_root)
+
+
+def test_quick_regressors_are_tried_first(spark):
+    assert [name for name, _, _ in _families("regression", "total_revenue")] == [
+        "linear_regression", "decision_tree", "random_forest", "gradient_boosted_trees"]
